@@ -38,7 +38,7 @@ def actual_time(status: Column | str, feed_date: Column | str) -> Column:
     tokens = F.split(cleaned, r"\s+")
     first = F.element_at(tokens, 1)
     last = F.element_at(tokens, -1)
-    named_day = F.try_to_date(last.substr(F.lit(2), F.length(last) - F.lit(2)), F.lit("d/M/yyyy"))
+    named_day = F.try_to_date(last.substr(F.lit(2), F.length(last) - F.lit(2)), "d/M/yyyy")
     day = F.when(F.size(tokens) == 1, iso_day(feed_date)).otherwise(named_day)
     return F.when(cleaned.isNotNull() & (cleaned != ""), clock_time_on(day, first))
 

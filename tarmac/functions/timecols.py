@@ -54,4 +54,4 @@ def clock_time_on(day: Column, token: Column) -> Column:
 
 def iso_day(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text to a date; null when it does not parse."""
-    return F.try_to_date(F.col(text) if isinstance(text, str) else text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.col(text) if isinstance(text, str) else text, "yyyy-MM-dd")

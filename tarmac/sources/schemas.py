@@ -89,6 +89,37 @@ EDA_EXTRACT = T.StructType([
     T.StructField("flight_num", T.StringType()),
 ])
 
+# The stored flights table (partition columns last, as read back from storage).
+FLIGHTS = T.StructType([
+    T.StructField("hub", T.StringType()),
+    T.StructField("scheduled", T.TimestampNTZType()),
+    T.StructField("actual", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("flight_num", T.StringType()),
+    T.StructField("airline", T.StringType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("destination", T.StringType()),
+    T.StructField("flight_date", T.DateType()),
+    T.StructField("arrival", T.BooleanType()),
+    T.StructField("cargo", T.BooleanType()),
+])
+
+# The stored current movement history (partitioned by flight_date).
+CURRENT_HISTORY = T.StructType([
+    T.StructField("hub", T.StringType()),
+    T.StructField("scheduled", T.TimestampNTZType()),
+    T.StructField("actual", T.TimestampNTZType()),
+    T.StructField("flight_num", T.StringType()),
+    T.StructField("airline", T.StringType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("destination", T.StringType()),
+    T.StructField("arrival", T.BooleanType()),
+    T.StructField("cargo", T.BooleanType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("flight_date", T.DateType()),
+])
+
 TABLES = {
     "feed_pages": FEED_PAGES,
     "movements": MOVEMENTS,
