@@ -41,6 +41,8 @@ def latest_order() -> list[Column]:
     return [F.col("scheduled").desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in
         ["hub", "arrival", "cargo", "flight_num", "airline", "origin", "destination"]]
+
+
 MOVEMENT_OUTPUT = ["hub", "scheduled", "actual", "flight_num", "airline", "origin", "destination",
                    "arrival", "cargo"]
 

@@ -129,7 +129,7 @@ SELECT * FROM (
 """
 
 QUANTILE_BOUNDS_SQL = " UNION ALL ".join(f"""
-SELECT hub, arrival, {p} AS p, quantile_cont({_DELAY}, {p}) AS delay
+SELECT hub, arrival, CAST({p} AS DOUBLE) AS p, quantile_cont({_DELAY}, {p}) AS delay
 FROM {_H} h WHERE actual IS NOT NULL GROUP BY hub, arrival""" for p in prof.DELAY_PROBABILITIES)
 
 CARRIER_PUNCTUALITY_SQL = f"""
