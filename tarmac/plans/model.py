@@ -1,0 +1,215 @@
+"""Model jobs: encoders, split, boosted trees, parameter search, the full training run and scoring."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import logging
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tarmac.operators import evaluation as ev
+from tarmac.operators import features as feat
+from tarmac.operators import model as mdl
+from tarmac.operators.profile import trim_arrival_delay
+from tarmac.plans.common import feed_flights
+from tarmac.plans.features import AS_OF, training_table
+from tarmac.session import work_path
+from tarmac.sources.schemas import FORECAST_LOG
+from tarmac.sources.tables import read_carriers
+
+log = logging.getLogger(__name__)
+
+SPLIT_OUTPUT = ["hub", "flight_num", "scheduled_departure", "delayed", "split"]
+SCORE_OUTPUT = ["hub", "flight_num", "scheduled_departure", "arrival_flight_num", "scheduled_arrival",
+                "actual_arrival", "arrival_delay", "origin", "destination", "iata", "cargo", "prediction_type",
+                "prediction_prob", "prediction", "prediction_date", "model_threshold"]
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_table(spark, data_dir).where(F.col("delayed").isNotNull())
+
+
+def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted carrier-code and destination categories with their one-hot positions."""
+    return mdl.category_table(mdl.fit_features(training_table(spark, data_dir)), spark)
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training row's feature vector: ten numbers, the carrier block, the destination block."""
+    training = training_table(spark, data_dir)
+    assembled = mdl.fit_features(training).transform(training)
+    return assembled.select("hub", "flight_num", "scheduled_departure", "delayed",
+                            F.col("features"), vector_to_array("features").alias("feature_values"))
+
+
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Labelled departures split 70/15/15 into train, validation and test, per late class."""
+    return mdl.stratified_split(_labelled(spark, data_dir), seed=seed).select(*SPLIT_OUTPUT)
+
+
+def class_balance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Size and late share of each split and of all labelled departures."""
+    return mdl.class_balance(mdl.stratified_split(_labelled(spark, data_dir), seed=seed))
+
+
+def prepared_training(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Trimmed, labelled and split training rows, written once to a work table.
+
+    Writing cuts the long lineage (history cleaning, linking, features) so
+    that every later fit reads a plain table, and a lost executor costs a
+    re-read instead of a recomputation.
+    """
+    trimmed = trim_arrival_delay(training_table(spark, data_dir)).where(F.col("delayed").isNotNull())
+    path = work_path(spark, "model_input", fresh=True)
+    mdl.stratified_split(trimmed, seed=seed).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _fit_model(split_rows: DataFrame, params: dict, positive_weight: float | None, max_rounds: int,
+               patience: int, seed: int):
+    features = mdl.fit_features(split_rows.where(F.col("split") == "train"))
+    data = mdl.with_label_and_weight(features.transform(split_rows), positive_weight).cache()
+    train = data.where(F.col("split") == "train")
+    validation = data.where(F.col("split") == "validation")
+    model, fitted, best = mdl.fit_with_patience(train, validation, params, max_rounds, patience, seed=seed)
+    scored = mdl.positive_probability(model.transform(data)).cache()
+    return features, model, scored, fitted, best
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42, max_rounds: int = mdl.MAX_ROUNDS,
+                        patience: int = mdl.PATIENCE, out_path: str | None = None) -> DataFrame:
+    """Fit the classifier once with the starting parameters, stopping early on validation loss."""
+    split_rows = prepared_training(spark, data_dir, seed)
+    params = mdl.START_PARAMS
+    features, model, scored, fitted, best = _fit_model(split_rows, params, params["positive_weight"],
+                                                       max_rounds, patience, seed)
+    v_auc = mdl.auc_of(scored.where(F.col("split") == "validation"))
+    t_auc = mdl.auc_of(scored.where(F.col("split") == "test"))
+    threshold, _ = mdl.best_f1_threshold(scored.where(F.col("split") == "validation"))
+    mdl.save_bundle(out_path or work_path(spark, "boosted_trees"), features, model,
+                    {"version": f"boosted-{dt.date.today().isoformat()}", "threshold": threshold,
+                     "params": params, "rounds_fitted": fitted, "best_round": best})
+    schema = "rounds_fitted int, best_round int, validation_auc double, test_auc double"
+    return spark.createDataFrame([(fitted, best, v_auc, t_auc)], schema)
+
+
+SEARCH_SCHEMA = T.StructType([
+    T.StructField("draw", T.IntegerType()), T.StructField("max_depth", T.IntegerType()),
+    T.StructField("step_size", T.DoubleType()), T.StructField("min_rows_per_node", T.IntegerType()),
+    T.StructField("feature_fraction", T.DoubleType()), T.StructField("mean_auc", T.DoubleType()),
+    T.StructField("std_auc", T.DoubleType()), T.StructField("rank", T.IntegerType())])
+
+
+def _search(spark: SparkSession, split_rows: DataFrame, seed: int, draws: int, folds: int, rounds: int,
+            out_path: str | None) -> tuple[DataFrame, dict]:
+    train = split_rows.where(F.col("split") == "train")
+    features = mdl.fit_features(train)
+    results = mdl.random_search(features.transform(train), draws=draws, folds=folds, rounds=rounds, seed=seed)
+    rows = [(r["draw"], r["max_depth"], r["step_size"], r["min_rows_per_node"], r["feature_fraction"],
+             r["mean_auc"], r["std_auc"], r["rank"]) for r in results]
+    table = spark.createDataFrame(rows, SEARCH_SCHEMA)
+    best = min(results, key=lambda r: r["rank"])
+    chosen = {k: best[k] for k in ["max_depth", "step_size", "min_rows_per_node", "feature_fraction"]}
+    path = out_path or work_path(spark, "search")
+    table.coalesce(1).write.mode("overwrite").parquet(f"{path}/results")
+    spark.createDataFrame([(json.dumps(chosen, sort_keys=True),)], "params string").coalesce(1) \
+         .write.mode("overwrite").json(f"{path}/best")
+    return spark.read.schema(SEARCH_SCHEMA).parquet(f"{path}/results"), chosen
+
+
+def random_search(spark: SparkSession, data_dir: str, seed: int = 42, draws: int = 25, folds: int = 5,
+                  rounds: int = 20, out_path: str | None = None) -> DataFrame:
+    """Cross-validate random parameter draws on the train split; keep the best for the refit.
+
+    ``rounds`` bounds each candidate's ensemble; the refit in the full
+    training run then boosts the chosen parameters with early stopping.
+    """
+    table, _ = _search(spark, prepared_training(spark, data_dir, seed), seed, draws, folds, rounds, out_path)
+    return table
+
+
+def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, draws: int = 25, folds: int = 5,
+                           search_rounds: int = 20, max_rounds: int = mdl.MAX_ROUNDS,
+                           patience: int = mdl.PATIENCE, out_path: str | None = None) -> DataFrame:
+    """Train end to end: trim, encode, split, search, refit, pick the validation best-F1 threshold, save.
+
+    Late rows are weighted by the overall late share in the refit. Metrics
+    are reported per split; the threshold is tuned on validation only.
+    """
+    split_rows = prepared_training(spark, data_dir, seed)
+    path = out_path or work_path(spark, "delay_model")
+    _, chosen = _search(spark, split_rows, seed, draws, folds, search_rounds, f"{path}/search")
+    positive_rate = split_rows.agg(F.avg(F.col("delayed").cast("double"))).first()[0]
+    features, model, scored, fitted, best = _fit_model(split_rows, chosen, positive_rate, max_rounds,
+                                                       patience, seed)
+    threshold, _ = mdl.best_f1_threshold(scored.where(F.col("split") == "validation"))
+    version = f"delay-{dt.date.today().isoformat()}-{seed}"
+    mdl.save_bundle(f"{path}/bundle", features, model,
+                    {"version": version, "threshold": threshold, "params": chosen,
+                     "positive_weight": positive_rate, "rounds_fitted": fitted, "best_round": best})
+    rows = []
+    for split in ["train", "validation", "test"]:
+        part = scored.where(F.col("split") == split)
+        stats = part.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
+        rows.append((split, stats["n"], stats["rate"], mdl.auc_of(part), threshold, mdl.f1_at(part, threshold)))
+    schema = "split string, rows bigint, positive_rate double, auc double, threshold double, f1 double"
+    return spark.createDataFrame(rows, schema)
+
+
+def _upcoming_features(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    flights = feed_flights(spark, data_dir)
+    window = feat.upcoming_window(flights, as_of)
+    scenarios = feat.expand_scenarios(feat.previous_flight(window))
+    return feat.departure_features(scenarios, feat.route_options(window), read_carriers(spark, data_dir))
+
+
+def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                              bundle_path: str | None = None, history_path: str | None = None,
+                              run_ts: dt.datetime | None = None) -> DataFrame:
+    """Score departures of the seven days after ``as_of`` under the inbound-delay scenarios.
+
+    Loads the saved bundle (training one with the starting parameters if
+    none is saved yet), appends the run to the prediction history
+    partitioned by run day (replacing that day), logs rows scored and rows
+    predicted late, and returns the stored run.
+    """
+    bundle = bundle_path or work_path(spark, "boosted_trees")
+    if not mdl.bundle_exists(spark, bundle):
+        train_boosted_trees(spark, data_dir, out_path=bundle)
+    pipeline, meta = mdl.load_bundle(spark, bundle)
+    threshold = meta["threshold"] if meta["threshold"] is not None else 0.5
+    when = run_ts or dt.datetime.now().replace(microsecond=0)
+    scored = mdl.positive_probability(pipeline.transform(_upcoming_features(spark, data_dir, as_of)))
+    out = scored.select(
+        F.lit(as_of).cast("date").alias("run_date"),
+        "hub", "flight_num", "scheduled_departure", "arrival_flight_num", "scheduled_arrival", "actual_arrival",
+        "arrival_delay", "origin", "destination", "iata", F.col("cargo").cast("int").alias("cargo"),
+        "prediction_type", F.col("prob").alias("prediction_prob"),
+        (F.col("prob") >= F.lit(float(threshold))).cast("int").alias("prediction"),
+        F.lit(when).cast("timestamp_ntz").alias("prediction_date"),
+        F.lit(float(threshold)).alias("model_threshold"), F.lit(str(meta["version"])).alias("model_version"))
+    path = history_path or work_path(spark, "prediction_history")
+    ev.write_prediction_batch(out, path)
+    stored = (spark.read.schema(FORECAST_LOG).parquet(path)
+                   .where(F.col("run_date") == F.lit(as_of).cast("date")))
+    totals = stored.agg(F.count(F.lit(1)).alias("rows"), F.sum("prediction").alias("late")).first()
+    log.info("scored %s rows for %s, %s predicted late", totals["rows"], as_of, totals["late"])
+    return stored.select(*SCORE_OUTPUT)
+
+
+# Reference SQL (DuckDB) for the encoder categories, over the tables registered under their names.
+
+def _one_hot_sql() -> str:
+    from tarmac.plans.features import BUILD_TRAINING_TABLE_SQL
+    parts = [f"""
+SELECT '{c}' AS "column", v AS category, CAST(row_number() OVER (ORDER BY v) - 1 AS INT) AS position,
+       CAST(count(*) OVER () AS INT) AS categories
+FROM (SELECT DISTINCT {c} AS v FROM t WHERE {c} IS NOT NULL) d""" for c in feat.CATEGORICAL_FEATURES]
+    return f"WITH t AS ({BUILD_TRAINING_TABLE_SQL})" + " UNION ALL ".join(parts)
+
+
+ONE_HOT_ENCODING_SQL = _one_hot_sql()
