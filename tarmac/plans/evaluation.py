@@ -26,7 +26,7 @@ def write_predictions(spark: SparkSession, data_dir: str, out_path: str | None =
     Each run day keeps only its latest batch; writing replaces just the run
     days present, so writing the same batches again changes nothing.
     """
-    path = out_path or work_path(spark, "prediction_history")
+    path = out_path or work_path(spark, "prediction_history", scope=data_dir)
     ev.write_prediction_batch(_log(spark, data_dir), path)
     return spark.read.schema(FORECAST_LOG).parquet(path).select(*LOG_COLUMNS)
 

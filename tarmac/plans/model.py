@@ -64,7 +64,7 @@ def prepared_training(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     re-read instead of a recomputation.
     """
     trimmed = trim_arrival_delay(training_table(spark, data_dir)).where(F.col("delayed").isNotNull())
-    path = work_path(spark, "model_input", fresh=True)
+    path = work_path(spark, "model_input", fresh=True, scope=data_dir)
     mdl.stratified_split(trimmed, seed=seed).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -90,7 +90,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42, max_
     v_auc = mdl.auc_of(scored.where(F.col("split") == "validation"))
     t_auc = mdl.auc_of(scored.where(F.col("split") == "test"))
     threshold, _ = mdl.best_f1_threshold(scored.where(F.col("split") == "validation"))
-    mdl.save_bundle(out_path or work_path(spark, "boosted_trees"), features, model,
+    mdl.save_bundle(out_path or work_path(spark, "boosted_trees", scope=data_dir), features, model,
                     {"version": f"boosted-{dt.date.today().isoformat()}", "threshold": threshold,
                      "params": params, "rounds_fitted": fitted, "best_round": best})
     schema = "rounds_fitted int, best_round int, validation_auc double, test_auc double"
@@ -105,7 +105,7 @@ SEARCH_SCHEMA = T.StructType([
 
 
 def _search(spark: SparkSession, split_rows: DataFrame, seed: int, draws: int, folds: int, rounds: int,
-            out_path: str | None) -> tuple[DataFrame, dict]:
+            out_path: str) -> tuple[DataFrame, dict]:
     train = split_rows.where(F.col("split") == "train")
     features = mdl.fit_features(train)
     results = mdl.random_search(features.transform(train), draws=draws, folds=folds, rounds=rounds, seed=seed)
@@ -114,7 +114,7 @@ def _search(spark: SparkSession, split_rows: DataFrame, seed: int, draws: int, f
     table = spark.createDataFrame(rows, SEARCH_SCHEMA)
     best = min(results, key=lambda r: r["rank"])
     chosen = {k: best[k] for k in ["max_depth", "step_size", "min_rows_per_node", "feature_fraction"]}
-    path = out_path or work_path(spark, "search")
+    path = out_path
     table.coalesce(1).write.mode("overwrite").parquet(f"{path}/results")
     spark.createDataFrame([(json.dumps(chosen, sort_keys=True),)], "params string").coalesce(1) \
          .write.mode("overwrite").json(f"{path}/best")
@@ -128,7 +128,8 @@ def random_search(spark: SparkSession, data_dir: str, seed: int = 42, draws: int
     ``rounds`` bounds each candidate's ensemble; the refit in the full
     training run then boosts the chosen parameters with early stopping.
     """
-    table, _ = _search(spark, prepared_training(spark, data_dir, seed), seed, draws, folds, rounds, out_path)
+    path = out_path or work_path(spark, "search", scope=data_dir)
+    table, _ = _search(spark, prepared_training(spark, data_dir, seed), seed, draws, folds, rounds, path)
     return table
 
 
@@ -141,7 +142,7 @@ def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, d
     are reported per split; the threshold is tuned on validation only.
     """
     split_rows = prepared_training(spark, data_dir, seed)
-    path = out_path or work_path(spark, "delay_model")
+    path = out_path or work_path(spark, "delay_model", scope=data_dir)
     _, chosen = _search(spark, split_rows, seed, draws, folds, search_rounds, f"{path}/search")
     positive_rate = split_rows.agg(F.avg(F.col("delayed").cast("double"))).first()[0]
     features, model, scored, fitted, best = _fit_model(split_rows, chosen, positive_rate, max_rounds,
@@ -177,7 +178,7 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
     partitioned by run day (replacing that day), logs rows scored and rows
     predicted late, and returns the stored run.
     """
-    bundle = bundle_path or work_path(spark, "boosted_trees")
+    bundle = bundle_path or work_path(spark, "boosted_trees", scope=data_dir)
     if not mdl.bundle_exists(spark, bundle):
         train_boosted_trees(spark, data_dir, out_path=bundle)
     pipeline, meta = mdl.load_bundle(spark, bundle)
@@ -192,7 +193,7 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
         (F.col("prob") >= F.lit(float(threshold))).cast("int").alias("prediction"),
         F.lit(when).cast("timestamp_ntz").alias("prediction_date"),
         F.lit(float(threshold)).alias("model_threshold"), F.lit(str(meta["version"])).alias("model_version"))
-    path = history_path or work_path(spark, "prediction_history")
+    path = history_path or work_path(spark, "prediction_history", scope=data_dir)
     ev.write_prediction_batch(out, path)
     stored = (spark.read.schema(FORECAST_LOG).parquet(path)
                    .where(F.col("run_date") == F.lit(as_of).cast("date")))

@@ -9,6 +9,7 @@ gets a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -74,15 +75,18 @@ def shared_dir(spark: SparkSession) -> str:
     return found
 
 
-def work_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
+def work_path(spark: SparkSession, name: str, fresh: bool = False, scope: str | None = None) -> str:
     """A path under the shared folder for the work table ``name``.
 
-    The same name gives the same path within a session, so rerunning a job
-    overwrites its own output; ``fresh`` gives a new, unused path.
+    The same name and ``scope`` (usually the input folder) give the same
+    path within a session, so rerunning a job overwrites its own output and
+    jobs over different inputs never share a table; ``fresh`` gives a new,
+    unused path.
     """
     base = shared_dir(spark).rstrip("/")
+    scoped = f"-{hashlib.sha1(scope.encode()).hexdigest()[:10]}" if scope else ""
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
-    return f"{base}/tables/{name}{suffix}"
+    return f"{base}/tables/{name}{scoped}{suffix}"
 
 
 def local_path(path: str) -> str:

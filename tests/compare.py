@@ -25,15 +25,18 @@ def _norm_value(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) + 0.0
+        r = round(v, digits)
+        return 0.0 if r == 0 else r
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None).isoformat()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day).isoformat()
-    if isinstance(v, (bool,)):
-        return bool(v)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return float(v)
     if hasattr(v, "item"):
         return _norm_value(v.item(), digits)
     if isinstance(v, (list, tuple)):
