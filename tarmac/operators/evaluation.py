@@ -166,12 +166,18 @@ def cumulative_from_top(scored: DataFrame, keys: list[str], score: str, counts:
     task ever holds more than one bucket.
     """
     k = keys or ["_k"]
-    base = scored if keys else scored.withColumn("_k", F.lit(0))
-    rng = base.groupBy(*k).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(F.floor((F.col("_hi") - F.col(score)) / span * buckets),
+    if keys:
+        rng = scored.groupBy(*keys).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
+        base = scored.join(F.broadcast(rng), keys)
+        lo, hi = F.col("_lo"), F.col("_hi")
+    else:
+        rng = scored.agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
+        base = scored.withColumn("_k", F.lit(0))
+        lo, hi = rng.select("_lo").scalar(), rng.select("_hi").scalar()
+    span = hi - lo
+    bucket = F.when(span > 0, F.least(F.floor((hi - F.col(score)) / span * buckets),
                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    tagged = base.join(F.broadcast(rng), k).withColumn("_b", bucket).drop("_lo", "_hi")
+    tagged = base.withColumn("_b", bucket).drop("_lo", "_hi")
     per_bucket = tagged.groupBy(*k, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in counts])
     higher = Window.partitionBy(*k).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*k, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(higher), F.lit(0)).alias(f"_o_{c}")
