@@ -26,20 +26,23 @@ def distinct_log(log: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- history
 
-def latest_batches(log: DataFrame) -> DataFrame:
-    """Per run day, the distinct rows of its latest batch (the greatest ``prediction_date``)."""
+def latest_batches(log: DataFrame, distinct: bool = True) -> DataFrame:
+    """Per run day, the rows of its latest batch (the greatest ``prediction_date``), distinct by default."""
     latest = log.groupBy("run_date").agg(F.max("prediction_date").alias("prediction_date"))
-    return log.join(latest, ["run_date", "prediction_date"], "left_semi").distinct().select(*log.columns)
+    rows = log.join(latest, ["run_date", "prediction_date"], "left_semi")
+    return (rows.distinct() if distinct else rows).select(*log.columns)
 
 
-def write_prediction_batch(batch: DataFrame, path: str) -> None:
+def write_prediction_batch(batch: DataFrame, path: str, distinct: bool = True) -> None:
     """Store a scored batch in the prediction history, replacing only its run days.
 
     The history is partitioned by ``run_date``; writing a batch overwrites
     just the partitions of the run days it holds, so re-running a day
     replaces that day and writing the same batch again changes nothing.
+    Replaying logged batches keeps each distinct row once; a fresh scoring
+    run passes ``distinct=False`` so repeated departures keep their rows.
     """
-    write_partitions(latest_batches(batch), path, ["run_date"])
+    write_partitions(latest_batches(batch, distinct), path, ["run_date"])
 
 
 # ---------------------------------------------------------------- summaries

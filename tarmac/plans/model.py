@@ -121,20 +121,32 @@ def _search(spark: SparkSession, split_rows: DataFrame, seed: int, draws: int, f
     return spark.read.schema(SEARCH_SCHEMA).parquet(f"{path}/results"), chosen
 
 
+def search_path(spark: SparkSession, data_dir: str, seed: int, draws: int, folds: int, rounds: int) -> str:
+    """Where the search of these settings over this input keeps its results and chosen parameters."""
+    return work_path(spark, f"search-s{seed}-d{draws}-f{folds}-r{rounds}", scope=data_dir)
+
+
+def stored_search(spark: SparkSession, path: str) -> dict | None:
+    """The chosen parameters of a finished search at ``path``, or None."""
+    if not mdl.path_exists(spark, f"{path}/best/_SUCCESS"):
+        return None
+    return json.loads(spark.read.json(f"{path}/best").first()["params"])
+
+
 def random_search(spark: SparkSession, data_dir: str, seed: int = 42, draws: int = 25, folds: int = 5,
-                  rounds: int = 20, out_path: str | None = None) -> DataFrame:
+                  rounds: int = 10, out_path: str | None = None) -> DataFrame:
     """Cross-validate random parameter draws on the train split; keep the best for the refit.
 
     ``rounds`` bounds each candidate's ensemble; the refit in the full
     training run then boosts the chosen parameters with early stopping.
     """
-    path = out_path or work_path(spark, "search", scope=data_dir)
+    path = out_path or search_path(spark, data_dir, seed, draws, folds, rounds)
     table, _ = _search(spark, prepared_training(spark, data_dir, seed), seed, draws, folds, rounds, path)
     return table
 
 
 def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, draws: int = 25, folds: int = 5,
-                           search_rounds: int = 20, max_rounds: int = mdl.MAX_ROUNDS,
+                           search_rounds: int = 10, max_rounds: int = mdl.MAX_ROUNDS,
                            patience: int = mdl.PATIENCE, out_path: str | None = None) -> DataFrame:
     """Train end to end: trim, encode, split, search, refit, pick the validation best-F1 threshold, save.
 
@@ -143,7 +155,10 @@ def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, d
     """
     split_rows = prepared_training(spark, data_dir, seed)
     path = out_path or work_path(spark, "delay_model", scope=data_dir)
-    _, chosen = _search(spark, split_rows, seed, draws, folds, search_rounds, f"{path}/search")
+    searched = search_path(spark, data_dir, seed, draws, folds, search_rounds)
+    chosen = stored_search(spark, searched)
+    if chosen is None:
+        _, chosen = _search(spark, split_rows, seed, draws, folds, search_rounds, searched)
     positive_rate = split_rows.agg(F.avg(F.col("delayed").cast("double"))).first()[0]
     features, model, scored, fitted, best = _fit_model(split_rows, chosen, positive_rate, max_rounds,
                                                        patience, seed)
@@ -178,7 +193,10 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
     partitioned by run day (replacing that day), logs rows scored and rows
     predicted late, and returns the stored run.
     """
-    bundle = bundle_path or work_path(spark, "boosted_trees", scope=data_dir)
+    bundle = bundle_path
+    if bundle is None:
+        trained = f"{work_path(spark, 'delay_model', scope=data_dir)}/bundle"
+        bundle = trained if mdl.bundle_exists(spark, trained) else work_path(spark, "boosted_trees", scope=data_dir)
     if not mdl.bundle_exists(spark, bundle):
         train_boosted_trees(spark, data_dir, out_path=bundle)
     pipeline, meta = mdl.load_bundle(spark, bundle)
@@ -194,7 +212,7 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
         F.lit(when).cast("timestamp_ntz").alias("prediction_date"),
         F.lit(float(threshold)).alias("model_threshold"), F.lit(str(meta["version"])).alias("model_version"))
     path = history_path or work_path(spark, "prediction_history", scope=data_dir)
-    ev.write_prediction_batch(out, path)
+    ev.write_prediction_batch(out, path, distinct=False)
     stored = (spark.read.schema(FORECAST_LOG).parquet(path)
                    .where(F.col("run_date") == F.lit(as_of).cast("date")))
     totals = stored.agg(F.count(F.lit(1)).alias("rows"), F.sum("prediction").alias("late")).first()
