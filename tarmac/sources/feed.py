@@ -80,20 +80,38 @@ def latest_good_responses(pages: DataFrame) -> DataFrame:
     return good.join(winners, "fetch_id", "left_semi")
 
 
+def hash_sorted(arr: F.Column) -> F.Column:
+    """The array's elements as ``{h, e}`` structs sorted by a 64-bit hash of each element."""
+    return F.array_sort(F.transform(arr, lambda e: F.struct(F.xxhash64(e).alias("h"), e.alias("e"))))
+
+
+def drop_adjacent_repeats(sorted_col: str) -> F.Column:
+    """Elements of a ``hash_sorted`` array column that differ from their predecessor (nulls equal).
+
+    Equal elements have equal hashes and so sit next to each other; most
+    comparisons are settled by the hash alone. The sorted array must be a
+    column of an earlier projection so that it is computed once per row.
+    """
+    arr = F.col(sorted_col)
+    kept = F.filter(arr, lambda x, i: (i == 0) | ~x.eqNullSafe(F.element_at(arr, i)))
+    return F.transform(kept, lambda x: x["e"])
+
+
 def typed_flights(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed flights of the given responses, identical records of one response once.
 
     Records of a response are flattened together with their block's day and
-    flags, de-duplicated inside the row with ``array_distinct`` and only then
-    exploded, so removing repeats needs no shuffle. ``carry`` names response
+    flags, de-duplicated inside the row (sorted, adjacent repeats dropped)
+    and only then exploded, so removing repeats needs no shuffle. ``carry`` names response
     columns (such as ``fetched_at``) to keep on every record.
     """
-    items = F.array_distinct(F.flatten(F.transform(
+    items = F.flatten(F.transform(
         F.filter("body", lambda b: b["list"].isNotNull()),
         lambda b: F.transform(b["list"], lambda e: F.struct(
             b["date"].alias("date"), b["arrival"].alias("arrival"), b["cargo"].alias("cargo"),
-            *[e[c].alias(c) for c in RECORD_FIELDS])))))
-    rec = responses.select("hub", *carry, F.inline(items))
+            *[e[c].alias(c) for c in RECORD_FIELDS]))))
+    rec = (responses.select("hub", *carry, hash_sorted(items).alias("_sorted"))
+                    .select("hub", *carry, F.inline(drop_adjacent_repeats("_sorted"))))
     day = iso_day("date")
     leg = operating_leg("arrival", "flight")
     return rec.select(
