@@ -10,7 +10,7 @@ from tarmac.operators import features as feat
 from tarmac.operators.history import CLEAN_MOVEMENT_HISTORY_SQL as _HISTORY_SQL
 from tarmac.operators.linking import previous_flight_sql as _previous_flight_sql
 from tarmac.operators.linking import previous_flight as link_previous_flight
-from tarmac.plans.common import cleaned_history, feed_flights
+from tarmac.plans.common import cleaned_history, stored_feed_flights, stored_history
 from tarmac.session import work_path
 from tarmac.sources.feed import INGESTED_FLIGHTS_SQL as _FLIGHTS_SQL
 from tarmac.sources.tables import read_carriers
@@ -26,7 +26,7 @@ SCENARIO_OUTPUT = ["hub", "flight_num", "airline", "destination", "cargo", "sche
 
 def previous_flight(spark: SparkSession, data_dir: str, lo: float = 15, hi: float = 10800) -> DataFrame:
     """Every departure of the cleaned history with the inbound flight that feeds it."""
-    return link_previous_flight(cleaned_history(spark, data_dir), lo=lo, hi=hi).select(*LINK_OUTPUT)
+    return link_previous_flight(stored_history(spark, data_dir), lo=lo, hi=hi).select(*LINK_OUTPUT)
 
 
 def route_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def carrier_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled departure table, computed without storing it."""
-    return feat.build_training_table(cleaned_history(spark, data_dir), read_carriers(spark, data_dir))
+    return feat.build_training_table(stored_history(spark, data_dir), read_carriers(spark, data_dir))
 
 
 def build_training_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def build_training_table(spark: SparkSession, data_dir: str, out_path: str | Non
 
 def inbound_scenarios(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Upcoming feed departures with their inbound flight, unknown delays expanded into scenarios."""
-    return feat.inbound_scenarios(feed_flights(spark, data_dir), as_of).select(*SCENARIO_OUTPUT)
+    return feat.inbound_scenarios(stored_feed_flights(spark, data_dir), as_of).select(*SCENARIO_OUTPUT)
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables registered under their names.

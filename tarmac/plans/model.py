@@ -15,7 +15,7 @@ from tarmac.operators import evaluation as ev
 from tarmac.operators import features as feat
 from tarmac.operators import model as mdl
 from tarmac.operators.profile import trim_arrival_delay
-from tarmac.plans.common import feed_flights
+from tarmac.plans.common import stored_feed_flights
 from tarmac.plans.features import AS_OF, training_table
 from tarmac.session import work_path
 from tarmac.sources.schemas import FORECAST_LOG
@@ -177,7 +177,7 @@ def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, d
 
 
 def _upcoming_features(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
-    flights = feed_flights(spark, data_dir)
+    flights = stored_feed_flights(spark, data_dir)
     window = feat.upcoming_window(flights, as_of)
     scenarios = feat.expand_scenarios(feat.previous_flight(window))
     return feat.departure_features(scenarios, feat.route_options(window), read_carriers(spark, data_dir))

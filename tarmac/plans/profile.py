@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import profile as prof
 from tarmac.operators.history import CLEAN_MOVEMENT_HISTORY_SQL as _HISTORY_SQL
 from tarmac.operators.linking import previous_flight as link_previous_flight
-from tarmac.plans.common import cleaned_history
+from tarmac.plans.common import cleaned_history, stored_history
 from tarmac.plans.features import BUILD_TRAINING_TABLE_SQL as _TRAINING_SQL
 from tarmac.plans.features import _LINKED_SQL, training_table
 from tarmac.session import prepare_session
@@ -67,7 +67,7 @@ def delay_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _linked_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_previous_flight(cleaned_history(spark, data_dir))
+    return link_previous_flight(stored_history(spark, data_dir))
 
 
 def inbound_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
