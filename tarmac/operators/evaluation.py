@@ -48,10 +48,8 @@ def write_prediction_batch(batch: DataFrame, path: str, distinct: bool = True) -
 # ---------------------------------------------------------------- summaries
 
 def stable_mean(values: Column) -> Column:
-    """Mean of a small array summed in sorted order, so the result never depends on partitioning."""
-    ordered = F.array_sort(values)
-    total = F.aggregate(ordered, F.lit(0.0), lambda acc, v: acc + v)
-    return F.when(F.size(ordered) > 0, total / F.size(ordered))
+    """Mean of doubles summed exactly as decimals, so the result never depends on partitioning."""
+    return F.avg(values.cast("decimal(38,18)")).cast("double")
 
 
 def _per_departure(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -60,7 +58,7 @@ def _per_departure(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.sum("prediction").alias("late_rows"),
                     F.avg("prediction").alias("mean_prediction"),
-                    stable_mean(F.collect_list("prediction_prob")).alias("score"),
+                    stable_mean(F.col("prediction_prob")).alias("score"),
                     F.max(F.col("prediction_type") == "Tentative").alias("tentative"),
                     F.max("model_version").alias("model_version")))
 
@@ -101,23 +99,22 @@ def late_by_carrier(log: DataFrame, run_date=None) -> DataFrame:
 def scenario_sensitivity(log: DataFrame) -> DataFrame:
     """How each tentative departure's score moves across the assumed inbound delays.
 
-    A departure has a handful of scenario rows, so its rows are gathered
-    into one small sorted array to test that the score never falls as the
-    assumed delay grows.
+    ``monotone`` compares each scenario row with the one before it in
+    (assumed delay, score) order, using a window over the departure's rows
+    (sorted, so a large group spills instead of being held as an array).
     """
     rows = distinct_log(log).where(F.col("prediction_type") == "Tentative")
-    g = (rows.groupBy("run_date", *DEPARTURE)
-             .agg(F.count_distinct("arrival_delay").alias("scenarios"),
-                  F.min("prediction_prob").alias("prob_min"),
-                  F.max("prediction_prob").alias("prob_max"),
-                  F.avg(F.when(F.col("arrival_delay") == 0, F.col("prediction_prob"))).alias("prob_at_0"),
-                  F.avg(F.when(F.col("arrival_delay") == 180, F.col("prediction_prob"))).alias("prob_at_180"),
-                  F.array_sort(F.collect_list(F.struct("arrival_delay", "prediction_prob"))).alias("_s")))
-    steps = F.sequence(F.lit(2), F.greatest(F.size("_s"), F.lit(2)))
-    monotone = F.forall(steps, lambda i: (F.size("_s") < i) | (
-        F.element_at("_s", i)["prediction_prob"] >= F.element_at("_s", i - 1)["prediction_prob"]))
-    return g.select("run_date", *DEPARTURE, "scenarios", "prob_min", "prob_max", "prob_at_0", "prob_at_180",
-                    monotone.alias("monotone"))
+    key = ["run_date", *DEPARTURE]
+    order = Window.partitionBy(*key).orderBy(F.col("arrival_delay").asc_nulls_first(), "prediction_prob")
+    stepped = rows.withColumn("_prev", F.lag("prediction_prob").over(order))
+    return (stepped.groupBy(*key)
+                   .agg(F.count_distinct("arrival_delay").alias("scenarios"),
+                        F.min("prediction_prob").alias("prob_min"),
+                        F.max("prediction_prob").alias("prob_max"),
+                        F.avg(F.when(F.col("arrival_delay") == 0, F.col("prediction_prob"))).alias("prob_at_0"),
+                        F.avg(F.when(F.col("arrival_delay") == 180, F.col("prediction_prob"))).alias("prob_at_180"),
+                        F.bool_and(F.col("_prev").isNull() | (F.col("prediction_prob") >= F.col("_prev")))
+                         .alias("monotone")))
 
 
 # ----------------------------------------------------------------- outcomes
