@@ -285,3 +285,11 @@ def monitor_prediction_quality(log: DataFrame, history: DataFrame, f1_floor: flo
                 2 * F.col("precision_7d") * F.col("recall_7d") / (F.col("precision_7d") + F.col("recall_7d")))
     out = out.withColumn("f1_7d", f1)
     return out.withColumn("retrain", F.coalesce(F.col("f1_7d") < F.lit(float(f1_floor)), F.lit(False)))
+
+
+def prediction_calibration(outcomes: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model version, scores cut into equal-width bands: rows, mean score and observed late share."""
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
+    return (outcomes.groupBy("model_version", band.alias("band"))
+                    .agg(F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
+                         F.avg(F.col("late").cast("double")).alias("late_share")))

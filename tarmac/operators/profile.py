@@ -311,3 +311,13 @@ def trim_arrival_delay(training: DataFrame, low: float = 0.01, high: float = 0.9
     q_hi = bounds.select(F.col("q")[1]).scalar()
     keep = F.col("arrival_delay").isNull() | F.col("arrival_delay").between(q_lo, q_hi)
     return training.where(keep)
+
+
+def inbound_link_coverage(linked: DataFrame) -> DataFrame:
+    """Per hub and departure day: departures, how many found an inbound flight, and how many still wait on it."""
+    return (linked.groupBy("hub", F.to_date("scheduled_departure").alias("departure_date"))
+                  .agg(F.count(F.lit(1)).alias("departures"),
+                       F.count("scheduled_arrival").alias("linked"),
+                       F.count_if(F.col("scheduled_arrival").isNotNull() & F.col("actual_arrival").isNull())
+                        .alias("inbound_unknown"))
+                  .withColumn("linked_share", F.col("linked") / F.col("departures")))

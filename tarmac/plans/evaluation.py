@@ -84,6 +84,11 @@ def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float | None
     return ev.confusion_matrix(outcomes, threshold)
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Logged scores in ten bands per model version against the observed late share."""
+    return ev.prediction_calibration(_outcomes(spark, data_dir, keep_model=True), bands)
+
+
 def monitor_prediction_quality(spark: SparkSession, data_dir: str, f1_floor: float = 0.5) -> DataFrame:
     """Daily prediction quality with seven-day rolling precision, recall and F1, and a retrain flag."""
     return ev.monitor_prediction_quality(_log(spark, data_dir), current_history(spark, data_dir), f1_floor)
@@ -269,3 +274,9 @@ SELECT *, CASE WHEN precision_7d + recall_7d > 0
                      THEN 2 * precision_7d * recall_7d / (precision_7d + recall_7d) END < 0.5, false) AS retrain
 FROM m
 """
+
+PREDICTION_CALIBRATION_SQL = f"""
+SELECT model_version, CAST(least(floor(score * 10), 9) AS INT) AS band, count(*) AS rows,
+       avg(score) AS mean_score, avg(CAST(late AS DOUBLE)) AS late_share
+FROM ({_PAIRED}) x GROUP BY ALL
+"""

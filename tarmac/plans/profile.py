@@ -80,6 +80,11 @@ def turnaround_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.turnaround_profile(_linked_history(spark, data_dir))
 
 
+def inbound_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of departures linked to an inbound flight, per hub and departure day."""
+    return prof.inbound_link_coverage(_linked_history(spark, data_dir))
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every numeric training column."""
     return prof.describe_features(training_table(spark, data_dir))
@@ -268,3 +273,11 @@ q AS (SELECT quantile_cont(arrival_delay, 0.01) AS lo, quantile_cont(arrival_del
 SELECT hub, flight_num, scheduled_departure, arrival_delay, scheduled_turnaround, delayed
 FROM t, q WHERE arrival_delay IS NULL OR arrival_delay BETWEEN q.lo AND q.hi
 """
+
+INBOUND_LINK_COVERAGE_SQL = f"""
+SELECT hub, CAST(scheduled_departure AS DATE) AS departure_date, count(*) AS departures,
+       count(scheduled_arrival) AS linked,
+       count(*) FILTER (WHERE scheduled_arrival IS NOT NULL AND actual_arrival IS NULL) AS inbound_unknown,
+       count(scheduled_arrival) / count(*) AS linked_share
+FROM ({_LINKED_SQL}) l GROUP BY ALL
+"""
