@@ -185,6 +185,23 @@ def request_manifest(pages: DataFrame, start: dt.date, end: dt.date) -> DataFram
     )
 
 
+def feed_freshness(pages: DataFrame) -> DataFrame:
+    """Per hub and request day: requests with a good response, good fetches, responses replaced
+    by later ones, and the mean and largest hours from the start of the requested day to the
+    winning fetch (negative when fetched ahead of the day)."""
+    good = pages.where(F.col("http_status") == 200)
+    per_request = (good.groupBy(*REQUEST_KEY)
+                       .agg(F.count(F.lit(1)).alias("good"), F.max("fetched_at").alias("winner_at")))
+    day_start = F.try_to_timestamp(F.col("request_date"), F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
+    hours = F.timestamp_diff("SECOND", day_start, F.col("winner_at")) / F.lit(3600.0)
+    return (per_request.groupBy("hub", "request_date")
+                       .agg(F.count(F.lit(1)).alias("requests"),
+                            F.sum("good").cast("long").alias("good_fetches"),
+                            F.sum(F.col("good") - 1).cast("long").alias("replaced_responses"),
+                            F.avg(hours).alias("mean_hours_to_winner"),
+                            F.max(hours).alias("max_hours_to_winner")))
+
+
 def batch_coverage(flights: DataFrame) -> DataFrame:
     """Rows, earliest actual time and latest scheduled time per hub and direction."""
     return (flights.groupBy("hub", "arrival")
@@ -279,6 +296,19 @@ SELECT hub, flight_date, scheduled, actual, status, flight_num, airline, origin,
 FROM ({INGEST_FEED_RESPONSES_SQL}) f
 """
 
+FEED_FRESHNESS_SQL = """
+WITH r AS (
+  SELECT hub, request_date, arrival_param, cargo_param, count(*) AS good, max(fetched_at) AS winner_at
+  FROM feed_pages WHERE http_status = 200 GROUP BY ALL
+)
+SELECT hub, request_date, count(*) AS requests, sum(good) AS good_fetches, sum(good - 1) AS replaced_responses,
+       avg((epoch_us(winner_at) - epoch_us(CAST(try_strptime(request_date, '%Y-%m-%d') AS TIMESTAMP)))
+           / 3600000000.0) AS mean_hours_to_winner,
+       max((epoch_us(winner_at) - epoch_us(CAST(try_strptime(request_date, '%Y-%m-%d') AS TIMESTAMP)))
+           / 3600000000.0) AS max_hours_to_winner
+FROM r GROUP BY ALL
+"""
+
 BATCH_COVERAGE_SQL = f"""
 SELECT hub, arrival, count(*) AS rows, min(actual) AS earliest_actual,
        max(scheduled) AS latest_scheduled
