@@ -38,3 +38,33 @@ def test_result_does_not_depend_on_partitions(spark, small_dir):
     pages = read_feed_pages(spark, small_dir)
     spread = pages.repartition(9, F.col("fetch_id"))
     assert _rows(feed.ingest_feed_responses(spread)) == _rows(feed.ingest_feed_responses(pages))
+
+
+def test_history_merge_twice_changes_nothing(spark, small_dir):
+    from tarmac.plans import history as history_jobs
+    from tarmac.sources.feed import ingest_with_load_time
+
+    out = work_path(spark, f"current-{uuid.uuid4().hex[:8]}")
+    once = history_jobs.upsert_movement_history(spark, small_dir, out_path=out)
+    cols = once.columns
+    first = sorted((tuple(r) for r in once.select(*cols).collect()), key=lambda t: tuple(map(str, t)))
+    feed_rows = ingest_with_load_time(read_feed_pages(spark, small_dir)).drop("status")
+    history_jobs.merge_feed_into_history(spark, feed_rows, out)
+    again = history_jobs.read_current_history(spark, out).select(*cols)
+    second = sorted((tuple(r) for r in again.collect()), key=lambda t: tuple(map(str, t)))
+    assert first == second
+
+
+def test_prediction_batch_written_twice_changes_nothing(spark, small_dir):
+    from tarmac.operators.evaluation import write_prediction_batch
+    from tarmac.sources.schemas import FORECAST_LOG
+    from tarmac.sources.tables import read_forecast_log
+
+    out = work_path(spark, f"predictions-{uuid.uuid4().hex[:8]}")
+    log = read_forecast_log(spark, small_dir)
+    write_prediction_batch(log, out)
+    first = spark.read.schema(FORECAST_LOG).parquet(out).count()
+    write_prediction_batch(log, out)
+    assert spark.read.schema(FORECAST_LOG).parquet(out).count() == first == log.distinct().join(
+        log.groupBy("run_date").agg(F.max("prediction_date").alias("prediction_date")),
+        ["run_date", "prediction_date"], "left_semi").count()
