@@ -1,4 +1,4 @@
-"""Feed ingestion round trips: JSON responses, repeated ingests and partition-count independence."""
+"""Round trips and reruns: JSON responses, repeated ingests, merges and prediction writes."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from tarmac.operators.evaluation import write_prediction_batch
+from tarmac.plans import history as history_jobs
 from tarmac.plans import ingest as ingest_jobs
 from tarmac.session import work_path
 from tarmac.sources import feed
-from tarmac.sources.schemas import FLIGHT_COLUMNS
-from tarmac.sources.tables import read_feed_pages
+from tarmac.sources.feed import ingest_with_load_time
+from tarmac.sources.schemas import FLIGHT_COLUMNS, FORECAST_LOG
+from tarmac.sources.tables import read_feed_pages, read_forecast_log
 
 
 def _rows(df):
@@ -41,9 +44,6 @@ def test_result_does_not_depend_on_partitions(spark, small_dir):
 
 
 def test_history_merge_twice_changes_nothing(spark, small_dir):
-    from tarmac.plans import history as history_jobs
-    from tarmac.sources.feed import ingest_with_load_time
-
     out = work_path(spark, f"current-{uuid.uuid4().hex[:8]}")
     once = history_jobs.upsert_movement_history(spark, small_dir, out_path=out)
     cols = once.columns
@@ -56,10 +56,6 @@ def test_history_merge_twice_changes_nothing(spark, small_dir):
 
 
 def test_prediction_batch_written_twice_changes_nothing(spark, small_dir):
-    from tarmac.operators.evaluation import write_prediction_batch
-    from tarmac.sources.schemas import FORECAST_LOG
-    from tarmac.sources.tables import read_forecast_log
-
     out = work_path(spark, f"predictions-{uuid.uuid4().hex[:8]}")
     log = read_forecast_log(spark, small_dir)
     write_prediction_batch(log, out)
