@@ -16,7 +16,7 @@ from tarmac.operators import features as feat
 from tarmac.operators import model as mdl
 from tarmac.operators.profile import trim_arrival_delay
 from tarmac.plans.common import stored_feed_flights
-from tarmac.plans.features import AS_OF, training_table
+from tarmac.plans.features import AS_OF, build_training_table, training_table
 from tarmac.session import work_path
 from tarmac.sources.schemas import FORECAST_LOG
 from tarmac.sources.tables import read_carriers
@@ -59,11 +59,13 @@ def class_balance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
 def prepared_training(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Trimmed, labelled and split training rows, written once to a work table.
 
-    Writing cuts the long lineage (history cleaning, linking, features) so
-    that every later fit reads a plain table, and a lost executor costs a
-    re-read instead of a recomputation.
+    The labelled departure table is built and stored first (the training
+    table of record), then trimmed, split and written again, so every later
+    fit reads a plain table and a lost executor costs a re-read instead of
+    a recomputation of history cleaning, linking and features.
     """
-    trimmed = trim_arrival_delay(training_table(spark, data_dir)).where(F.col("delayed").isNotNull())
+    stored = build_training_table(spark, data_dir)
+    trimmed = trim_arrival_delay(stored).where(F.col("delayed").isNotNull())
     path = work_path(spark, "model_input", fresh=True, scope=data_dir)
     mdl.stratified_split(trimmed, seed=seed).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
