@@ -108,15 +108,16 @@ def density_bandwidth(values: DataFrame, groups: list[str], value: str,
     """Sheather-Jones bandwidth per group: ``groups``, ``n``, ``bw`` (null below 2 distinct values).
 
     Spark computes the group statistics and the counts in ``bins``
-    equal-width bins of width ``1.01 * range / bins`` from the group
-    minimum; the driver receives at most ``bins`` counts per group.
+    equal-width bins spanning the group's range (width ``range / bins`` from
+    the minimum, the maximum in the last bin); the driver receives at most
+    ``bins`` counts per group.
     """
     v = F.col(value)
     stats = (values.groupBy(*groups)
                    .agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
                         F.stddev_samp(v).alias("sd"),
                         F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("q")))
-    width = (F.col("hi") - F.col("lo")) * F.lit(1.01) / F.lit(float(bins))
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     keyed = stats.select(*groups, "lo", width.alias("w"))
     binned = (values.where(v.isNotNull())
                     .join(F.broadcast(keyed), groups)
@@ -135,7 +136,7 @@ def density_bandwidth(values: DataFrame, groups: list[str], value: str,
         n = int(s["n"])
         bw = None
         if n >= 2 and s["hi"] > s["lo"]:
-            d = (s["hi"] - s["lo"]) * 1.01 / bins
+            d = (s["hi"] - s["lo"]) / bins
             bw = sheather_jones(n, d, counts.get(key, np.zeros(bins)), float(s["sd"]),
                                 float(s["q"][1] - s["q"][0]))
         out.append((*key, n, bw))
