@@ -321,3 +321,23 @@ def inbound_link_coverage(linked: DataFrame) -> DataFrame:
                        F.count_if(F.col("scheduled_arrival").isNotNull() & F.col("actual_arrival").isNull())
                         .alias("inbound_unknown"))
                   .withColumn("linked_share", F.col("linked") / F.col("departures")))
+
+
+def carrier_turnaround_delay(linked: DataFrame) -> DataFrame:
+    """Per departing carrier, how much inbound delay its turnarounds absorb.
+
+    Over departures whose inbound flight and both actual times are known:
+    mean inbound delay, mean departure delay, their mean difference (minutes
+    absorbed on the ground) and the share of departures that left less late
+    than their inbound flight arrived.
+    """
+    inbound = minutes_between("actual_arrival", "scheduled_arrival")
+    dep = minutes_between("actual_departure", "scheduled_departure")
+    rows = linked.where(F.col("scheduled_arrival").isNotNull() & F.col("actual_arrival").isNotNull()
+                        & F.col("actual_departure").isNotNull())
+    return (rows.groupBy("airline")
+                .agg(F.count(F.lit(1)).alias("departures"),
+                     F.avg(inbound).alias("mean_inbound_delay"),
+                     F.avg(dep).alias("mean_departure_delay"),
+                     F.avg(inbound - dep).alias("mean_absorbed"),
+                     F.avg((dep < inbound).cast("double")).alias("recovered_share")))

@@ -85,6 +85,11 @@ def inbound_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.inbound_link_coverage(_linked_history(spark, data_dir))
 
 
+def carrier_turnaround_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound delay absorbed on the ground, per departing carrier."""
+    return prof.carrier_turnaround_delay(_linked_history(spark, data_dir))
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every numeric training column."""
     return prof.describe_features(training_table(spark, data_dir))
@@ -281,3 +286,11 @@ SELECT hub, CAST(scheduled_departure AS DATE) AS departure_date, count(*) AS dep
        count(scheduled_arrival) / count(*) AS linked_share
 FROM ({_LINKED_SQL}) l GROUP BY ALL
 """
+
+CARRIER_TURNAROUND_DELAY_SQL = f"""
+SELECT airline, count(*) AS departures, avg({_INB}) AS mean_inbound_delay, avg({_DEP}) AS mean_departure_delay,
+       avg({_INB} - {_DEP}) AS mean_absorbed, avg(CAST({_DEP} < {_INB} AS DOUBLE)) AS recovered_share
+FROM ({_LINKED_SQL}) l
+WHERE scheduled_arrival IS NOT NULL AND actual_arrival IS NOT NULL AND actual_departure IS NOT NULL
+GROUP BY airline
+"""
