@@ -341,3 +341,17 @@ def carrier_turnaround_delay(linked: DataFrame) -> DataFrame:
                      F.avg(dep).alias("mean_departure_delay"),
                      F.avg(inbound - dep).alias("mean_absorbed"),
                      F.avg((dep < inbound).cast("double")).alias("recovered_share")))
+
+
+def hub_capacity_peaks(history: DataFrame) -> DataFrame:
+    """Per hub and day: movements, the busiest scheduled hour (earliest on ties), its movements
+    and how many times the mean of the day's active hours it carries."""
+    hourly = (history.groupBy("hub", "flight_date", F.hour("scheduled").alias("hour"))
+                     .agg(F.count(F.lit(1)).alias("n")))
+    daily = (hourly.groupBy("hub", "flight_date")
+                   .agg(F.sum("n").alias("movements"), F.count(F.lit(1)).alias("active_hours"),
+                        F.max(F.struct(F.col("n"), (-F.col("hour")).alias("neg_hour"))).alias("peak")))
+    return daily.select("hub", "flight_date", F.col("movements").cast("long").alias("movements"),
+                        (-F.col("peak.neg_hour")).alias("peak_hour"),
+                        F.col("peak.n").alias("peak_movements"),
+                        (F.col("peak.n") * F.col("active_hours") / F.col("movements")).alias("peak_ratio"))

@@ -66,6 +66,11 @@ def delay_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.delay_heatmap(cleaned_history(spark, data_dir))
 
 
+def hub_capacity_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest scheduled hour per hub and day against the day's mean hour."""
+    return prof.hub_capacity_peaks(cleaned_history(spark, data_dir))
+
+
 def _linked_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_previous_flight(stored_history(spark, data_dir))
 
@@ -294,3 +299,15 @@ FROM ({_LINKED_SQL}) l
 WHERE scheduled_arrival IS NOT NULL AND actual_arrival IS NOT NULL AND actual_departure IS NOT NULL
 GROUP BY airline
 """
+
+HUB_CAPACITY_PEAKS_SQL = f"""
+WITH hourly AS (SELECT hub, flight_date, CAST(hour(scheduled) AS INT) AS hour, count(*) AS n
+                FROM {_H} h GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hub, flight_date ORDER BY n DESC, hour ASC) AS rk,
+                  sum(n) OVER (PARTITION BY hub, flight_date) AS movements,
+                  count(*) OVER (PARTITION BY hub, flight_date) AS active_hours
+           FROM hourly)
+SELECT hub, flight_date, movements, hour AS peak_hour, n AS peak_movements,
+       n * active_hours / movements AS peak_ratio
+FROM ranked WHERE rk = 1
+"""
