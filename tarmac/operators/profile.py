@@ -355,3 +355,27 @@ def hub_capacity_peaks(history: DataFrame) -> DataFrame:
                         (-F.col("peak.neg_hour")).alias("peak_hour"),
                         F.col("peak.n").alias("peak_movements"),
                         (F.col("peak.n") * F.col("active_hours") / F.col("movements")).alias("peak_ratio"))
+
+
+def route_delay_trend(history: DataFrame) -> DataFrame:
+    """Weekly late share and mean delay per hub, remote airport and direction, with the change
+    from the previous calendar week (null when that week had no known movements on the route).
+
+    Weeks are aggregated first; the previous week is attached with an
+    equi-join of that small weekly table on (route, week - 7 days).
+    """
+    d = delay_minutes()
+    route = ["hub", "remote", "arrival"]
+    weekly = (history.where(F.col("actual").isNotNull())
+                     .groupBy("hub", remote_airport().alias("remote"), "arrival",
+                              week_start("flight_date").alias("week"))
+                     .agg(F.count(F.lit(1)).alias("flights"),
+                          F.avg((d >= LATE_MINUTES).cast("double")).alias("late_share"),
+                          F.avg(d).alias("mean_delay")))
+    prev = weekly.select(*[F.col(c).alias(f"_p_{c}") for c in route], F.date_add("week", 7).alias("_p_week"),
+                         F.col("late_share").alias("_prev_share"), F.col("mean_delay").alias("_prev_delay"))
+    keys = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in route + ["week"]]
+    joined = weekly.join(prev, keys, "left")
+    return joined.select(*route, "week", "flights", "late_share", "mean_delay",
+                         (F.col("late_share") - F.col("_prev_share")).alias("late_share_change"),
+                         (F.col("mean_delay") - F.col("_prev_delay")).alias("mean_delay_change"))

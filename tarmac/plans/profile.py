@@ -61,6 +61,11 @@ def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.route_punctuality(cleaned_history(spark, data_dir))
 
 
+def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly route punctuality with the change from the previous week."""
+    return prof.route_delay_trend(cleaned_history(spark, data_dir))
+
+
 def delay_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late share and mean delay by weekday and hour, per direction and cargo flag."""
     return prof.delay_heatmap(cleaned_history(spark, data_dir))
@@ -311,3 +316,17 @@ SELECT hub, flight_date, movements, hour AS peak_hour, n AS peak_movements,
        n * active_hours / movements AS peak_ratio
 FROM ranked WHERE rk = 1
 """
+
+ROUTE_DELAY_TREND_SQL = f"""
+WITH w AS (
+  SELECT hub, CASE WHEN arrival THEN origin ELSE destination END AS remote, arrival,
+         CAST(flight_date - CAST(isodow(flight_date) - 1 AS INTEGER) AS DATE) AS week, count(*) AS flights,
+         avg(CAST({_DELAY} >= 15 AS DOUBLE)) AS late_share, avg({_DELAY}) AS mean_delay
+  FROM {_H} h WHERE actual IS NOT NULL GROUP BY ALL
+)
+SELECT c.hub, c.remote, c.arrival, c.week, c.flights, c.late_share, c.mean_delay,
+       c.late_share - p.late_share AS late_share_change, c.mean_delay - p.mean_delay AS mean_delay_change
+FROM w c LEFT JOIN w p
+  ON p.hub IS NOT DISTINCT FROM c.hub AND p.remote IS NOT DISTINCT FROM c.remote
+ AND p.arrival IS NOT DISTINCT FROM c.arrival AND p.week + INTERVAL 7 DAY = c.week
+"""
