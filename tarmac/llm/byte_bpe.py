@@ -25,9 +25,11 @@ from tarmac.sources.tables import table_path
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Encoded pieces kept by each Python worker, and the longest piece kept.
+#: Encoded pieces that each Python worker keeps before it starts anew.
 CACHED_PIECES = 300_000
-CACHED_LENGTH = 64
+#: Pieces up to so many bytes are merged together and kept, longer ones one by one.
+MERGED_TOGETHER = 32
+MERGED_AT_ONCE = 30_000
 #: Characters split at once; longer texts are cut between two words.
 SPLIT_CHARS = 1 << 20
 
@@ -87,6 +89,62 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class PieceMerger:
+    """Merges many short pieces side by side, with one segment tree in each row of an array."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {(ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank for token, rank in ranks.items()
+                 for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.ranks = np.array([pairs[key] for key in self.pairs.tolist()], np.int64)
+        self.bytes = np.array([ranks[bytes([i])] for i in range(256)])
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that two neighbours make; ``NO_PAIR`` if none, or if one is missing (-1)."""
+        key = (left << 32) + right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.ranks[at], NO_PAIR)
+
+    def merge(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """Packed ids of pieces of at most ``width`` bytes, a power of two."""
+        rows, sizes = np.arange(len(pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8).reshape(-1, width)
+        ids = np.full((len(pieces), width + 1), -1)
+        ids[:, :width] = np.where(np.arange(width) < sizes[:, None], self.bytes[data], -1)
+        after, before = np.tile(np.arange(1, width + 2), (len(pieces), 1)), np.tile(np.arange(-1, width), (len(pieces), 1))
+        tree = np.full((len(pieces), 2 * width), NO_PAIR)
+        tree[:, width:] = self.rank(ids[:, :-1], ids[:, 1:])
+        level = width
+        while level > 1:
+            level //= 2
+            tree[:, level:2 * level] = np.minimum(tree[:, 2 * level:4 * level:2], tree[:, 2 * level + 1:4 * level:2])
+        while len(rows := rows[tree[rows, 1] < NO_PAIR]):
+            best, node = tree[rows, 1], np.ones(len(rows), np.int64)
+            while node[0] < width:
+                node *= 2
+                node += tree[rows, node] != best
+            left = node - width
+            gone = after[rows, left]
+            end = after[rows, gone]
+            ids[rows, left], ids[rows, gone] = best, -1
+            after[rows, left] = end
+            before[rows, np.minimum(end, width)] = left
+            first = before[rows, left]
+            tree[rows, width + gone] = NO_PAIR
+            tree[rows, node] = self.rank(best, ids[rows, np.minimum(end, width)])
+            has = first >= 0
+            tree[rows[has], width + first[has]] = self.rank(ids[rows[has], first[has]], best[has])
+            changed = [node, width + gone, width + np.where(has, first, left)]
+            for _ in range(width.bit_length() - 1):
+                changed = [x // 2 for x in changed]
+                for x in changed:
+                    tree[rows, x] = np.minimum(tree[rows, 2 * x], tree[rows, 2 * x + 1])
+        live = ids[:, :width] >= 0
+        packed = ids[:, :width][live].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(live.sum(axis=1))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
+
 class Codec(dict):
     """Encodes and decodes texts; as a dictionary it remembers short pieces already encoded.
 
@@ -96,26 +154,44 @@ class Codec(dict):
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.ranks = ranks
+        self.merger = PieceMerger(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern)
         self.word_gap = regex.compile(r"(?<=\p{L}) (?=\p{L})")
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_piece(piece.encode(), self.ranks), "<u4").tobytes()
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        parts, start = [], 0
+        return np.array(merge_piece(piece.encode(), self.ranks), "<u4").tobytes()
+
+    def learn(self, found: set[str]) -> None:
+        """Encode the new ones among the pieces ``found`` together, by length."""
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        new: dict[int, list[str]] = {}
+        for piece in found.difference(self):
+            spelled = piece.encode()
+            if spelled in self.ranks:
+                self[piece] = self.ranks[spelled].to_bytes(4, "little")
+            elif len(spelled) <= MERGED_TOGETHER:
+                new.setdefault(max(1 << (len(spelled) - 1).bit_length(), 2), []).append(piece)
+        for width, pieces in new.items():
+            for at in range(0, len(pieces), MERGED_AT_ONCE):
+                group = pieces[at:at + MERGED_AT_ONCE]
+                self.update(zip(group, self.merger.merge([piece.encode() for piece in group], width), strict=True))
+
+    def pieces(self, text: str) -> Iterator[list[str]]:
+        """The split text, in lists of limited length."""
+        start = 0
         while start < len(text):
             gap = self.word_gap.search(text, start + SPLIT_CHARS) if len(text) - start > SPLIT_CHARS else None
             end = gap.start() if gap else len(text)
-            parts.append(b"".join(map(self.__getitem__, self.split.findall(text, start, end))))
+            yield self.split.findall(text, start, end)
             start = end
-        return b"".join(parts)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of every text."""
+        found = [list(self.pieces(text)) for text in texts]
+        self.learn({piece for parts in found for pieces in parts for piece in pieces})
+        return [b"".join(b"".join(map(self.__getitem__, pieces)) for pieces in parts) for parts in found]
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
@@ -151,7 +227,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(content.value, pattern)
         for batch in text_slices(batches):
-            ids = [own.encode(text or "") for text in batch.column("text").to_pylist()]
+            ids = own.encode([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())],
                 ["doc_id", "ids", "decoded"])

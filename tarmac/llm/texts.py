@@ -13,7 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+BASE = 0x9E3779B97F4A7C15
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -64,3 +66,29 @@ def covered(starts: np.ndarray, width: int | np.ndarray, n: int) -> np.ndarray:
     np.add.at(edge, starts, 1)
     np.add.at(edge, starts + width, -1)
     return np.cumsum(edge[:-1]) > 0
+
+
+class Words:
+    """The words of single-spaced bytes, and hashes of spans of words in constant time each."""
+
+    def __init__(self, joined: bytes):
+        data = np.frombuffer(joined, np.uint8)
+        gaps = np.flatnonzero((data == 32) | (data == 10))
+        self.begin = np.concatenate(([0], gaps + 1))
+        self.end = np.concatenate((gaps, [len(data)]))
+        n = len(data) + 1
+        factors = np.full(n, BASE, np.uint64)
+        factors[0] = 1
+        powers = np.multiply.accumulate(factors)
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(powers[:-1] * (data.astype(np.uint64) + np.uint64(1)))))
+        factors[1:] = pow(BASE, -1, 1 << 64)
+        self.inverse = np.multiply.accumulate(factors)
+
+    def hashes(self, width: int, at: np.ndarray | None = None) -> np.ndarray:
+        """Hash of the ``width`` words from each word, or from those at ``at``; equal spans have equal hashes."""
+        at = np.arange(max(len(self.begin) - width + 1, 0)) if at is None else at
+        begin, end = self.begin[at], self.end[at + width - 1]
+        found = (self.sums[end] - self.sums[begin]) * self.inverse[begin]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(BASE)
+        return found ^ (found >> np.uint64(29))
