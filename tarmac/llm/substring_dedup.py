@@ -36,7 +36,7 @@ REMEMBERED_RUNS = 200_000
 PART_BYTES = 1 << 21
 
 LAST_ID = (1 << 63) - 1
-STARTS = "doc_id bigint, text_key bigint, starts binary"
+STARTS = "doc_id bigint, text_key int, starts binary"
 
 
 def text_parts(text: bytes, width: int) -> Iterator[tuple[int, bytes]]:
@@ -76,7 +76,7 @@ def by_document(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> pa.Rec
     cut = np.flatnonzero((np.diff(ids) != 0) | (np.diff(keys) != 0)) + 1
     first = np.concatenate(([0], cut)) if len(ids) else cut
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[first]), pa.array(keys[first]), pa.array([x.tobytes() for x in np.split(starts, cut)][: len(first)], pa.binary())],
+        [pa.array(ids[first]), pa.array(keys[first].astype(np.int32)), pa.array([x.tobytes() for x in np.split(starts, cut)][: len(first)], pa.binary())],
         ["doc_id", "text_key", "starts"])
 
 
@@ -86,7 +86,7 @@ def send_runs(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> It
     Runs known to be in a document with a smaller id leave only the positions
     of their windows, which pass through any bucket unchanged.
     """
-    squeeze = zstandard.ZstdCompressor(level=3).compress
+    squeeze = zstandard.ZstdCompressor(level=6).compress
     sent: dict[bytes, int] = {}
     for batch in text_slices(batches):
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -122,8 +122,8 @@ def send_runs(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> It
         for place, runs in groupby(travelling, key=lambda x: places[x[0]]):
             own = list(runs)
             which = order[[i for i, _ in own]]
-            out.append((place, None, None, squeeze(run_ids[which].tobytes()), squeeze(run_keys[which].tobytes()),
-                        squeeze(at[which].astype(np.int64).tobytes()), squeeze(b"\n".join(run for _, run in own))))
+            out.append((place, None, None, squeeze(run_ids[which].tobytes()), squeeze(run_keys[which].astype(np.int32).tobytes()),
+                        squeeze(at[which].astype(np.int32).tobytes()), squeeze(b"\n".join(run for _, run in own))))
         if settled:
             which = order[settled]
             n = (last - first + 1)[which]
@@ -131,7 +131,7 @@ def send_runs(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> It
             known = by_document(np.repeat(run_ids[which], n), np.repeat(run_keys[which], n), starts)
             out += [(key % buckets, doc, key, None, None, x, None) for doc, key, x in zip(*(c.to_pylist() for c in known.columns), strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([x[i] for x in out], pa.int64() if i < 3 else pa.binary()) for i in range(7)],
+            [pa.array([x[i] for x in out], kind) for i, kind in enumerate([pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 4])],
             ["bucket", "doc_id", "text_key", "ids", "keys", "firsts", "runs"])
 
 
@@ -176,13 +176,14 @@ def find_repeats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
                 settled.append((doc, key, firsts))
                 continue
             texts.append(spread(runs))
-            found = run_windows(*(np.frombuffer(spread(x), np.int64) for x in (ids, keys, firsts)), texts[-1], width)
+            columns = (np.frombuffer(spread(x), kind) for x, kind in ((ids, np.int64), (keys, np.int32), (firsts, np.int32)))
+            found = run_windows(*columns, texts[-1], width)
             windows.append([*found[:4], found[4] + length, found[5] + length])
             length += len(texts[-1])
         if windows:
             yield repeated_windows(*(np.concatenate(column) for column in zip(*windows, strict=True)), b"".join(texts))
         if settled:
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in settled], pa.int64() if i < 2 else pa.binary()) for i in range(3)],
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in settled], kind) for i, kind in enumerate([pa.int64(), pa.int32(), pa.binary()])],
                                              ["doc_id", "text_key", "starts"])
 
 
@@ -222,10 +223,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.hash(text).alias("text_key"), text.alias("text"))
     sent = rows.mapInArrow(
         lambda batches: send_runs(batches, width, partitions * BUCKETS_PER_PARTITION),
-        "bucket bigint, doc_id bigint, text_key bigint, ids binary, keys binary, firsts binary, runs binary")
+        "bucket bigint, doc_id bigint, text_key int, ids binary, keys binary, firsts binary, runs binary")
     found = sent.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(
         lambda batches: find_repeats(batches, width), STARTS)
     repeats = found.groupBy("doc_id", "text_key").agg(F.collect_list("starts").alias("starts"))
