@@ -222,7 +222,7 @@ def roc_auc(outcomes: DataFrame, group: str = "model_version") -> DataFrame:
                .agg(F.sum(F.col("pos") * (F.col("neg") * 0.5 + F.col("cum_neg") * -1.0)).alias("_s"),
                     F.sum("pos").alias("_p")))
     joined = totals.join(area, "_g", "left")
-    n, p = F.col("negatives"), F.col("positives")
+    n, p = F.col("negatives").cast("double"), F.col("positives").cast("double")
     # pos * (N - cum_neg + neg / 2) summed = P*N + sum(pos * (neg / 2 - cum_neg))
     auc = F.when((p > 0) & (n > 0), (p * n + F.col("_s")) / (p * n))
     return joined.select(F.col("_g").alias("model_version"), "positives", "negatives", auc.alias("auc"))

@@ -65,6 +65,19 @@ def fleet_size_lookup(history: DataFrame, carriers: DataFrame) -> DataFrame:
     return attach_fleet_size(coded, carriers)
 
 
+def fleet_utilisation(history: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Departures per aircraft of each carrier code and day, beside that day's lateness."""
+    delay = minutes_between("actual", "scheduled")
+    daily = (history.where(~F.col("arrival"))
+                    .groupBy(carrier_code("flight_num").alias("iata"), "flight_date")
+                    .agg(F.count(F.lit(1)).alias("departures"), F.count("actual").alias("known"),
+                         F.avg((delay >= 15).cast("double")).alias("late_share"), F.avg(delay).alias("mean_delay")))
+    fleet = F.when(F.col("fleet_size") > 0, F.col("fleet_size"))
+    return attach_fleet_size(daily, carriers).select(
+        "iata", "flight_date", "departures", "fleet_size", (F.col("departures") / fleet).alias("departures_per_aircraft"),
+        "known", "late_share", "mean_delay")
+
+
 def carrier_code_audit(history: DataFrame, carriers: DataFrame) -> DataFrame:
     """Airline and flight-number prefixes that match no carrier code, or several."""
     per_code = broadcast_if_small(carriers.groupBy("iata").agg(F.count(F.lit(1)).alias("records")))

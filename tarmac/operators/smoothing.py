@@ -27,80 +27,62 @@ from pyspark.sql import types as T
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 DENSITY_POINTS = 512
 BANDWIDTH_BINS = 1000
-# Kernel terms are dropped once (distance / bandwidth)^2 reaches this value.
-KERNEL_CUTOFF = 1000.0
 
 
 # ----------------------------------------------------------------- bandwidth
 
-def _phi(counts: np.ndarray, n: int, d: float, h: float, order: int) -> float:
-    """Binned estimate of the density functional of ``order`` 4 or 6 at pilot bandwidth ``h``."""
-    delta = (np.arange(len(counts)) * d / h) ** 2
-    keep = delta < KERNEL_CUTOFF
-    delta, c = delta[keep], counts[keep]
-    if order == 4:
-        term = np.exp(-delta / 2) * (delta * delta - 6 * delta + 3)
-        s = 2 * float(np.dot(term, c)) + n * 3
-        return s / (n * (n - 1) * h ** 5 * SQRT_2PI)
-    term = np.exp(-delta / 2) * (delta ** 3 - 15 * delta ** 2 + 45 * delta - 15)
-    s = 2 * float(np.dot(term, c)) - 15 * n
-    return s / (n * (n - 1) * h ** 7 * SQRT_2PI)
-
-
-def pair_distance_counts(bin_counts: np.ndarray) -> np.ndarray:
-    """Number of pairs of values whose bins are k apart, k = 0..nb-1 (self pairs excluded)."""
-    w = bin_counts.astype(float)
-    full = np.correlate(w, w, mode="full")[len(w) - 1:]
-    full[0] = float(np.sum(w * (w - 1))) / 2.0
-    return full
-
-
-def sheather_jones(n: int, d: float, bin_counts: np.ndarray, sd: float, iqr: float) -> float | None:
-    """Sheather-Jones solve-the-equation bandwidth from binned pair counts; None when undefined."""
-    if n < 2 or d <= 0:
-        return None
-    cnt = pair_distance_counts(bin_counts)
-    scale = min(sd, iqr / 1.349)
-    if not scale > 0:
-        scale = sd if sd > 0 else 0.0
-    if not scale > 0:
-        return None
-    a = 1.24 * scale * n ** (-1 / 7)
-    b = 1.23 * scale * n ** (-1 / 9)
-    c1 = 1 / (2 * math.sqrt(math.pi) * n)
-    td = -_phi(cnt, n, d, b, 6)
-    if not math.isfinite(td) or td <= 0:
-        return None
-    alph2 = 1.357 * (_phi(cnt, n, d, a, 4) / td) ** (1 / 7)
-    if not math.isfinite(alph2):
-        return None
+def pairs_by_distance(bin_counts: np.ndarray) -> np.ndarray:
+    """Ordered pairs of values, each with itself included, whose bins lie 0, 1, 2, ... apart."""
+    counts = bin_counts.astype(float)
+    pairs = np.correlate(counts, counts, mode="full")[len(counts) - 1:]
+    pairs[1:] *= 2
+    return pairs
+
 
-    def f(h: float) -> float:
-        sdh = _phi(cnt, n, d, alph2 * h ** (5 / 7), 4)
-        return (c1 / sdh) ** 0.2 - h if sdh > 0 else float("nan")
-
-    hmax = 1.144 * scale * n ** (-1 / 5)
-    lower, upper = 0.1 * hmax, hmax
-    tries = 1
-    while not (f(lower) * f(upper) <= 0):
-        if tries > 99:
-            return None
-        if tries % 2:
-            upper *= 1.2
-        else:
-            lower /= 1.2
-        tries += 1
-    flo = f(lower)
-    for _ in range(200):
-        mid = 0.5 * (lower + upper)
-        fm = f(mid)
-        if fm == 0 or (upper - lower) < 1e-12 * mid:
-            return mid
-        if (fm < 0) == (flo < 0):
-            lower, flo = mid, fm
-        else:
-            upper = mid
-    return 0.5 * (lower + upper)
+def density_functional(pairs: np.ndarray, width: float, n: int, derivative: int, pilot: float) -> float:
+    """Mean of a derivative (4th or 6th) of the Gaussian kernel of width ``pilot`` over all pairs of values."""
+    x = np.arange(len(pairs)) * width / pilot
+    hermite = {4: [1, 0, -6, 0, 3], 6: [1, 0, -15, 0, 45, 0, -15]}[derivative]
+    kernel = np.polyval(hermite, x) * np.exp(-x * x / 2) / SQRT_2PI
+    return float(pairs @ kernel) / (n * (n - 1) * pilot ** (derivative + 1))
+
+
+def sheather_jones(n: int, width: float, bin_counts: np.ndarray, sd: float, iqr: float) -> float | None:
+    """Bandwidth by Sheather and Jones (1991), "A reliable data-based bandwidth selection method".
+
+    Solves h = (R(K) / (n S(alpha(h)))) ** (1/5) for a Gaussian kernel, where S
+    estimates the integrated squared second derivative of the density and its
+    pilot width alpha(h) grows with h ** (5/7). The paper's scale is the
+    interquartile range; for data with heavy ties it is bounded by that of a
+    normal sample with the same deviation. None without any spread.
+    """
+    scales = [scale for scale in (iqr, 1.349 * sd) if scale > 0]
+    if n < 2 or width <= 0 or not scales:
+        return None
+    scale, pairs = min(scales), pairs_by_distance(bin_counts)
+    curvature = density_functional(pairs, width, n, 4, 0.920 * scale * n ** (-1 / 7))
+    third = -density_functional(pairs, width, n, 6, 0.912 * scale * n ** (-1 / 9))
+    if curvature <= 0 or third <= 0:
+        raise ValueError("the pilot estimates of the density's derivatives are not positive")
+    ratio = 1.357 * (curvature / third) ** (1 / 7)
+
+    def excess(log_h: float) -> float:
+        """By how much, on a log scale, h exceeds what the equation gives for it."""
+        inner = density_functional(pairs, width, n, 4, ratio * math.exp(log_h * 5 / 7))
+        return log_h + math.log(2 * math.sqrt(math.pi) * n * inner) / 5 if inner > 0 else -math.inf
+
+    start = math.log(0.79 * scale) - math.log(n) / 5  # the best width if the density were normal
+    grid = start + np.arange(-60, 61) * 0.1
+    signs = np.array([excess(x) > 0 for x in grid])
+    changes = np.flatnonzero(~signs[:-1] & signs[1:])
+    if not len(changes):
+        raise ValueError("the bandwidth equation has no solution near the normal reference width")
+    at = changes[np.argmin(np.abs(changes - 60))]
+    low, high = float(grid[at]), float(grid[at + 1])
+    while high - low > 1e-12:
+        middle = (low + high) / 2
+        low, high = (low, middle) if excess(middle) > 0 else (middle, high)
+    return math.exp(low)
 
 
 def density_bandwidth(values: DataFrame, groups: list[str], value: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import evaluation as ev
 from tarmac.plans.common import current_history
 from tarmac.plans.history import UPSERT_MOVEMENT_HISTORY_SQL as _CURRENT_SQL
-from tarmac.session import prepare_session, work_path
+from tarmac.session import lasting_path, prepare_session
 from tarmac.sources.schemas import FORECAST_LOG
 from tarmac.sources.tables import read_forecast_log
 
@@ -26,7 +26,7 @@ def write_predictions(spark: SparkSession, data_dir: str, out_path: str | None =
     Each run day keeps only its latest batch; writing replaces just the run
     days present, so writing the same batches again changes nothing.
     """
-    path = out_path or work_path(spark, "prediction_history", scope=data_dir)
+    path = out_path or lasting_path(spark, "prediction_history", data_dir)
     ev.write_prediction_batch(_log(spark, data_dir), path)
     return spark.read.schema(FORECAST_LOG).parquet(path).select(*LOG_COLUMNS)
 

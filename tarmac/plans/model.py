@@ -17,7 +17,7 @@ from tarmac.operators import model as mdl
 from tarmac.operators.profile import trim_arrival_delay
 from tarmac.plans.common import stored_feed_flights
 from tarmac.plans.features import AS_OF, build_training_table, training_table
-from tarmac.session import work_path
+from tarmac.session import lasting_path, work_path
 from tarmac.sources.schemas import FORECAST_LOG
 from tarmac.sources.tables import read_carriers
 
@@ -92,7 +92,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42, max_
     v_auc = mdl.auc_of(scored.where(F.col("split") == "validation"))
     t_auc = mdl.auc_of(scored.where(F.col("split") == "test"))
     threshold, _ = mdl.best_f1_threshold(scored.where(F.col("split") == "validation"))
-    mdl.save_bundle(out_path or work_path(spark, "boosted_trees", scope=data_dir), features, model,
+    mdl.save_bundle(out_path or lasting_path(spark, "boosted_trees", data_dir), features, model,
                     {"version": f"boosted-{dt.date.today().isoformat()}", "threshold": threshold,
                      "params": params, "rounds_fitted": fitted, "best_round": best})
     schema = "rounds_fitted int, best_round int, validation_auc double, test_auc double"
@@ -156,7 +156,7 @@ def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, d
     are reported per split; the threshold is tuned on validation only.
     """
     split_rows = prepared_training(spark, data_dir, seed)
-    path = out_path or work_path(spark, "delay_model", scope=data_dir)
+    path = out_path or lasting_path(spark, "delay_model", data_dir)
     searched = search_path(spark, data_dir, seed, draws, folds, search_rounds)
     chosen = stored_search(spark, searched)
     if chosen is None:
@@ -190,16 +190,19 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
                               run_ts: dt.datetime | None = None) -> DataFrame:
     """Score departures of the seven days after ``as_of`` under the inbound-delay scenarios.
 
-    Loads the saved bundle (training one with the starting parameters if
-    none is saved yet), appends the run to the prediction history
+    Loads the bundle at ``bundle_path``, which must exist; by default the one
+    saved for this folder by the last full training run, or else by a fit with
+    the starting parameters, which is made if there is none. Appends the run to the prediction history
     partitioned by run day (replacing that day), logs rows scored and rows
     predicted late, and returns the stored run.
     """
     bundle = bundle_path
     if bundle is None:
-        trained = f"{work_path(spark, 'delay_model', scope=data_dir)}/bundle"
-        bundle = trained if mdl.bundle_exists(spark, trained) else work_path(spark, "boosted_trees", scope=data_dir)
+        trained = f"{lasting_path(spark, 'delay_model', data_dir)}/bundle"
+        bundle = trained if mdl.bundle_exists(spark, trained) else lasting_path(spark, "boosted_trees", data_dir)
     if not mdl.bundle_exists(spark, bundle):
+        if bundle_path is not None:
+            raise FileNotFoundError(f"no model is saved at {bundle_path}")
         train_boosted_trees(spark, data_dir, out_path=bundle)
     pipeline, meta = mdl.load_bundle(spark, bundle)
     threshold = meta["threshold"] if meta["threshold"] is not None else 0.5
@@ -213,7 +216,7 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
         (F.col("prob") >= F.lit(float(threshold))).cast("int").alias("prediction"),
         F.lit(when).cast("timestamp_ntz").alias("prediction_date"),
         F.lit(float(threshold)).alias("model_threshold"), F.lit(str(meta["version"])).alias("model_version"))
-    path = history_path or work_path(spark, "prediction_history", scope=data_dir)
+    path = history_path or lasting_path(spark, "scored_departures", data_dir)
     ev.write_prediction_batch(out, path, distinct=False)
     stored = (spark.read.schema(FORECAST_LOG).parquet(path)
                    .where(F.col("run_date") == F.lit(as_of).cast("date")))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import profile as prof
+from tarmac.operators.features import fleet_utilisation
 from tarmac.operators.history import CLEAN_MOVEMENT_HISTORY_SQL as _HISTORY_SQL
 from tarmac.operators.linking import previous_flight as link_previous_flight
 from tarmac.plans.common import cleaned_history, stored_history
 from tarmac.plans.features import BUILD_TRAINING_TABLE_SQL as _TRAINING_SQL
 from tarmac.plans.features import _LINKED_SQL, training_table
 from tarmac.session import prepare_session
-from tarmac.sources.tables import read_movements
+from tarmac.sources.tables import read_carriers, read_movements
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +128,11 @@ def trim_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
                           "scheduled_turnaround", "delayed")
 
 
+def carrier_fleet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per aircraft of each carrier's fleet and day, with that day's late share and mean delay."""
+    return fleet_utilisation(cleaned_history(spark, data_dir), read_carriers(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered under their names.
 
 _DELAY = "(epoch_us(actual) - epoch_us(scheduled)) / 60000000.0"
@@ -152,6 +158,18 @@ QUANTILE_BOUNDS_SQL = " UNION ALL ".join(f"""
 SELECT hub, arrival, CAST({p} AS DOUBLE) AS p, quantile_cont({_DELAY}, {p}) AS delay
 FROM {_H} h WHERE actual IS NOT NULL GROUP BY hub, arrival""" for p in prof.DELAY_PROBABILITIES)
 
+CARRIER_FLEET_UTILISATION_SQL = f"""
+WITH fleets AS (SELECT iata, CAST(max(aircrafts) AS DOUBLE) AS fleet_size FROM carriers GROUP BY iata),
+daily AS (
+  SELECT substr(flight_num, 1, 2) AS iata, flight_date, count(*) AS departures, count(actual) AS known,
+         avg(CASE WHEN actual IS NOT NULL THEN CAST({_DELAY} >= 15 AS DOUBLE) END) AS late_share, avg({_DELAY}) AS mean_delay
+  FROM {_H} h WHERE NOT arrival GROUP BY ALL
+)
+SELECT d.iata, flight_date, departures, fleet_size, departures / nullif(fleet_size, 0) AS departures_per_aircraft,
+       known, late_share, mean_delay
+FROM daily d LEFT JOIN fleets USING (iata)
+"""
+
 CARRIER_PUNCTUALITY_SQL = f"""
 SELECT airline, CAST(flight_date - CAST(isodow(flight_date) - 1 AS INTEGER) AS DATE) AS week, arrival,
        count(*) AS movements, count(actual) AS known,

@@ -81,12 +81,31 @@ def work_path(spark: SparkSession, name: str, fresh: bool = False, scope: str |
     The same name and ``scope`` (usually the input folder) give the same
     path within a session, so rerunning a job overwrites its own output and
     jobs over different inputs never share a table; ``fresh`` gives a new,
-    unused path.
+    empty folder that is removed when the application ends.
     """
     base = shared_dir(spark).rstrip("/")
     scoped = f"-{hashlib.sha1(scope.encode()).hexdigest()[:10]}" if scope else ""
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
-    return f"{base}/tables/{name}{scoped}{suffix}"
+    path = f"{base}/tables/{name}{scoped}{suffix}"
+    if fresh:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
+    return path
+
+
+def lasting_path(spark: SparkSession, name: str, scope: str) -> str:
+    """Where an output that later sessions need is kept: models and prediction histories.
+
+    Lies under ``spark.tarmac.dir`` if that is set, else beside the checkpoints
+    in ``spark.checkpoint.dir``. The same settings, name and input folder give
+    the same path in every session. A local session with neither setting keeps
+    it as long as its private folder.
+    """
+    conf = spark.sparkContext.getConf()
+    base = conf.get("spark.tarmac.dir", None) or conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/lasting/{name}-{hashlib.sha1(scope.encode()).hexdigest()[:10]}"
 
 
 def local_path(path: str) -> str:
