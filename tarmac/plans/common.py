@@ -52,12 +52,5 @@ def current_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_movement_history(cleaned_history(spark, data_dir), feed)
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process wrote (through the Hadoop file system of the path)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def non_null(col: str) -> F.Column:
     return F.col(col).isNotNull()

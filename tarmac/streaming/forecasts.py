@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators.evaluation import DEPARTURE, forecast_outcomes
-from tarmac.plans.common import delete_path
 from tarmac.sources.schemas import FORECAST_LOG
-from tarmac.sources.sinks import write_partitions
+from tarmac.sources.sinks import finish_pending, replace_partitions
 from tarmac.streaming.feed import _exists, _read_or_empty
 
 STATE = T.StructType([f for f in FORECAST_LOG.fields] + [T.StructField("departure_day", T.DateType())])
@@ -32,6 +31,9 @@ def apply_forecast_batch(batch: DataFrame, batch_id: int, base: str) -> None:
     """Fold a batch of log rows into the latest-run state of the departure days it touches."""
     spark = batch.sparkSession
     path = _state_path(base)
+    pending = f"{path}_pending/batch={batch_id}"
+    if finish_pending(spark, pending, {path: ["departure_day"]}):
+        return  # a restart: the batch had been worked out from the state before it
     rows = batch.select(*[f.name for f in FORECAST_LOG.fields],
                         F.to_date("scheduled_departure").alias("departure_day")).persist()
     if rows.isEmpty():
@@ -43,10 +45,7 @@ def apply_forecast_batch(batch: DataFrame, batch_id: int, base: str) -> None:
     latest = Window.partitionBy(*DEPARTURE)
     kept = (both.withColumn("_latest", F.max("run_date").over(latest))
                 .where(F.col("run_date") == F.col("_latest")).drop("_latest"))
-    staging = f"{path}_staging/batch={batch_id}"
-    kept.write.mode("overwrite").parquet(staging)
-    write_partitions(spark.read.schema(STATE).parquet(staging), path, ["departure_day"])
-    delete_path(spark, staging)
+    replace_partitions(spark, pending, {path: (kept, ["departure_day"])})
     rows.unpersist()
 
 
