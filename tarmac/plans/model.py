@@ -74,7 +74,8 @@ def prepared_training(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
 def _fit_model(split_rows: DataFrame, params: dict, positive_weight: float | None, max_rounds: int,
                patience: int, seed: int):
     features = mdl.fit_features(split_rows.where(F.col("split") == "train"))
-    data = mdl.with_label_and_weight(features.transform(split_rows), positive_weight).cache()
+    data = mdl.sized_for_fitting(mdl.with_label_and_weight(features.transform(split_rows), positive_weight),
+                                 split_rows.count()).cache()
     train = data.where(F.col("split") == "train")
     validation = data.where(F.col("split") == "validation")
     model, fitted, best = mdl.fit_with_patience(train, validation, params, max_rounds, patience, seed=seed)
@@ -106,61 +107,39 @@ SEARCH_SCHEMA = T.StructType([
     T.StructField("std_auc", T.DoubleType()), T.StructField("rank", T.IntegerType())])
 
 
-def _search(spark: SparkSession, split_rows: DataFrame, seed: int, draws: int, folds: int, rounds: int,
-            out_path: str) -> tuple[DataFrame, dict]:
+def _search(spark: SparkSession, split_rows: DataFrame, seed: int, draws: int, folds: int, max_rounds: int,
+            path: str) -> tuple[DataFrame, dict]:
     train = split_rows.where(F.col("split") == "train")
     features = mdl.fit_features(train)
-    results = mdl.random_search(features.transform(train), draws=draws, folds=folds, rounds=rounds, seed=seed)
-    rows = [(r["draw"], r["max_depth"], r["step_size"], r["min_rows_per_node"], r["feature_fraction"],
-             r["mean_auc"], r["std_auc"], r["rank"]) for r in results]
-    table = spark.createDataFrame(rows, SEARCH_SCHEMA)
+    results = mdl.random_search(features.transform(train), draws=draws, folds=folds, seed=seed, max_rounds=max_rounds)
+    rows = [tuple(r[name] for name in SEARCH_SCHEMA.names) for r in results]
     best = min(results, key=lambda r: r["rank"])
     chosen = {k: best[k] for k in ["max_depth", "step_size", "min_rows_per_node", "feature_fraction"]}
-    path = out_path
-    table.coalesce(1).write.mode("overwrite").parquet(f"{path}/results")
+    spark.createDataFrame(rows, SEARCH_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/results")
     spark.createDataFrame([(json.dumps(chosen, sort_keys=True),)], "params string").coalesce(1) \
          .write.mode("overwrite").json(f"{path}/best")
     return spark.read.schema(SEARCH_SCHEMA).parquet(f"{path}/results"), chosen
 
 
-def search_path(spark: SparkSession, data_dir: str, seed: int, draws: int, folds: int, rounds: int) -> str:
-    """Where the search of these settings over this input keeps its results and chosen parameters."""
-    return work_path(spark, f"search-s{seed}-d{draws}-f{folds}-r{rounds}", scope=data_dir)
-
-
-def stored_search(spark: SparkSession, path: str) -> dict | None:
-    """The chosen parameters of a finished search at ``path``, or None."""
-    if not mdl.path_exists(spark, f"{path}/best/_SUCCESS"):
-        return None
-    return json.loads(spark.read.json(f"{path}/best").first()["params"])
-
-
 def random_search(spark: SparkSession, data_dir: str, seed: int = 42, draws: int = 25, folds: int = 5,
-                  rounds: int = 10, out_path: str | None = None) -> DataFrame:
-    """Cross-validate random parameter draws on the train split; keep the best for the refit.
-
-    ``rounds`` bounds each candidate's ensemble; the refit in the full
-    training run then boosts the chosen parameters with early stopping.
-    """
-    path = out_path or search_path(spark, data_dir, seed, draws, folds, rounds)
-    table, _ = _search(spark, prepared_training(spark, data_dir, seed), seed, draws, folds, rounds, path)
-    return table
+                  max_rounds: int = mdl.MAX_ROUNDS, out_path: str | None = None) -> DataFrame:
+    """Cross-validate random parameter draws on the train split; store the results and the best draw."""
+    path = out_path or lasting_path(spark, "parameter_search", data_dir)
+    return _search(spark, prepared_training(spark, data_dir, seed), seed, draws, folds, max_rounds, path)[0]
 
 
 def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, draws: int = 25, folds: int = 5,
-                           search_rounds: int = 10, max_rounds: int = mdl.MAX_ROUNDS,
-                           patience: int = mdl.PATIENCE, out_path: str | None = None) -> DataFrame:
+                           max_rounds: int = mdl.MAX_ROUNDS, patience: int = 10,
+                           out_path: str | None = None) -> DataFrame:
     """Train end to end: trim, encode, split, search, refit, pick the validation best-F1 threshold, save.
 
     Late rows are weighted by the overall late share in the refit. Metrics
-    are reported per split; the threshold is tuned on validation only.
+    are reported per split; the threshold is tuned on validation only. The
+    search results lie beside the saved bundle.
     """
     split_rows = prepared_training(spark, data_dir, seed)
     path = out_path or lasting_path(spark, "delay_model", data_dir)
-    searched = search_path(spark, data_dir, seed, draws, folds, search_rounds)
-    chosen = stored_search(spark, searched)
-    if chosen is None:
-        _, chosen = _search(spark, split_rows, seed, draws, folds, search_rounds, searched)
+    _, chosen = _search(spark, split_rows, seed, draws, folds, max_rounds, f"{path}/search")
     positive_rate = split_rows.agg(F.avg(F.col("delayed").cast("double"))).first()[0]
     features, model, scored, fitted, best = _fit_model(split_rows, chosen, positive_rate, max_rounds,
                                                        patience, seed)

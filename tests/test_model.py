@@ -20,7 +20,7 @@ def test_boosted_trees_stop_early(spark, small_dir):
 
 def test_train_save_load_and_score(spark, small_dir):
     base = work_path(spark, f"delay-model-{uuid.uuid4().hex[:8]}")
-    report = model_jobs.train_delay_classifier(spark, small_dir, draws=2, folds=2, search_rounds=3,
+    report = model_jobs.train_delay_classifier(spark, small_dir, draws=2, folds=2,
                                                max_rounds=10, patience=3, out_path=base)
     rows = {r["split"]: r for r in report.collect()}
     assert set(rows) == {"train", "validation", "test"}
