@@ -26,23 +26,22 @@ def distinct_log(log: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- history
 
-def latest_batches(log: DataFrame, distinct: bool = True) -> DataFrame:
-    """Per run day, the rows of its latest batch (the greatest ``prediction_date``), distinct by default."""
+def latest_batches(log: DataFrame) -> DataFrame:
+    """Per run day, the distinct rows of its latest batch (the greatest ``prediction_date``)."""
     latest = log.groupBy("run_date").agg(F.max("prediction_date").alias("prediction_date"))
     rows = log.join(latest, ["run_date", "prediction_date"], "left_semi")
-    return (rows.distinct() if distinct else rows).select(*log.columns)
+    return rows.distinct().select(*log.columns)
 
 
-def write_prediction_batch(batch: DataFrame, path: str, distinct: bool = True) -> None:
+def write_prediction_batch(batch: DataFrame, path: str) -> None:
     """Store a scored batch in the prediction history, replacing only its run days.
 
     The history is partitioned by ``run_date``; writing a batch overwrites
     just the partitions of the run days it holds, so re-running a day
     replaces that day and writing the same batch again changes nothing.
-    Replaying logged batches keeps each distinct row once; a fresh scoring
-    run passes ``distinct=False`` so repeated departures keep their rows.
+    Each distinct row is kept once.
     """
-    write_partitions(latest_batches(batch, distinct), path, ["run_date"])
+    write_partitions(latest_batches(batch), path, ["run_date"])
 
 
 # ---------------------------------------------------------------- summaries
@@ -159,25 +158,21 @@ def cumulative_from_top(scored: DataFrame, keys: list[str], score: str, counts:
                         buckets: int = CURVE_BUCKETS) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows with a score at least this row's, per ``keys``.
 
-    ``scored`` has one row per key and distinct score. Scores are cut into
-    ``buckets`` equal-width ranges per key; each bucket's running sum is a
-    window over that bucket only, and the totals of the higher buckets (a
-    table of at most ``buckets`` rows per key) are added as an offset. No
-    task ever holds more than one bucket.
+    ``scored`` has one row per key and distinct score. Approximate quantiles
+    cut the scores of each key into ``buckets`` ranges of similar row counts,
+    however closely they cluster; each bucket's running sum is a window over
+    that bucket only, and the totals of the higher buckets (a table of at most
+    ``buckets`` rows per key) are added as an offset. No task ever holds more
+    than one bucket.
     """
     k = keys or ["_k"]
+    edges = F.percentile_approx(score, [i / buckets for i in range(1, buckets)], 100 * buckets).alias("_edges")
     if keys:
-        rng = scored.groupBy(*keys).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-        base = scored.join(F.broadcast(rng), keys)
-        lo, hi = F.col("_lo"), F.col("_hi")
+        base = scored.join(F.broadcast(scored.groupBy(*keys).agg(edges)), keys)
     else:
-        rng = scored.agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-        base = scored.withColumn("_k", F.lit(0))
-        lo, hi = rng.select("_lo").scalar(), rng.select("_hi").scalar()
-    span = hi - lo
-    bucket = F.when(span > 0, F.least(F.floor((hi - F.col(score)) / span * buckets),
-                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    tagged = base.withColumn("_b", bucket).drop("_lo", "_hi")
+        base = scored.withColumn("_k", F.lit(0)).withColumn("_edges", scored.agg(edges).scalar())
+    above = F.size(F.filter("_edges", lambda edge: edge > F.col(score)))
+    tagged = base.withColumn("_b", F.when(F.col(score).isNull(), buckets).otherwise(above)).drop("_edges")
     per_bucket = tagged.groupBy(*k, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in counts])
     higher = Window.partitionBy(*k).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*k, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(higher), F.lit(0)).alias(f"_o_{c}")

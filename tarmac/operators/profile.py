@@ -101,27 +101,21 @@ def approx_flight_cardinality(movements: DataFrame, rsd: float = 0.01, exact_bel
     """Approximate distinct flight numbers and airlines per hub and week.
 
     A HyperLogLog++ sketch per group (``approx_count_distinct``) gives the
-    estimate in one pass without shuffling values. Groups whose estimate is
-    small are recounted exactly, on the distinct values of those groups only,
-    so small counts are exact while large ones stay approximate.
+    estimates in one pass without shuffling values. For each of the two
+    columns, the groups with a small estimate are recounted exactly, so small
+    counts are exact while large ones stay approximate.
     """
-    weekly = movements.select("hub", week_start("flight_date").alias("week"), "flight_num", "airline")
-    est = weekly.groupBy("hub", "week").agg(
-        F.approx_count_distinct("flight_num", rsd).alias("flights_est"),
-        F.approx_count_distinct("airline", rsd).alias("airlines_est"))
-    small = est.where((F.col("flights_est") < exact_below) | (F.col("airlines_est") < exact_below))
-    small_rows = weekly.join(small.select("hub", "week"), ["hub", "week"], "left_semi")
-    exact_f = (small_rows.where(F.col("flight_num").isNotNull()).select("hub", "week", "flight_num")
-               .distinct().groupBy("hub", "week").agg(F.count(F.lit(1)).alias("flights_exact")))
-    exact_a = (small_rows.where(F.col("airline").isNotNull()).select("hub", "week", "airline")
-               .distinct().groupBy("hub", "week").agg(F.count(F.lit(1)).alias("airlines_exact")))
-    out = est.join(exact_f, ["hub", "week"], "left").join(exact_a, ["hub", "week"], "left")
-    return out.select(
-        "hub", "week",
-        F.when(F.col("flights_est") < exact_below, F.coalesce("flights_exact", F.lit(0)))
-         .otherwise(F.col("flights_est")).cast("long").alias("flights"),
-        F.when(F.col("airlines_est") < exact_below, F.coalesce("airlines_exact", F.lit(0)))
-         .otherwise(F.col("airlines_est")).cast("long").alias("airlines"))
+    weekly = movements.select("hub", week_start("flight_date").alias("week"), F.col("flight_num").alias("flights"),
+                              F.col("airline").alias("airlines"))
+    counted = ["flights", "airlines"]
+    est = weekly.groupBy("hub", "week").agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in counted])
+    out = est
+    for c in counted:
+        small = est.where(F.col(c) < exact_below).select("hub", "week")
+        exact = (weekly.join(small, ["hub", "week"], "left_semi")
+                       .groupBy("hub", "week").agg(F.count_distinct(c).alias(f"{c}_exact")))
+        out = out.join(exact, ["hub", "week"], "left")
+    return out.select("hub", "week", *[F.coalesce(f"{c}_exact", c).cast("long").alias(c) for c in counted])
 
 
 def carrier_punctuality(history: DataFrame) -> DataFrame:
@@ -138,23 +132,28 @@ def carrier_punctuality(history: DataFrame) -> DataFrame:
 def daily_punctuality_rolling(history: DataFrame) -> DataFrame:
     """Daily late counts per hub and direction with a seven-calendar-day rolling late share.
 
-    Days are aggregated first; the calendar (each hub's first to last day,
-    both directions) is generated per hub with ``sequence``, and the rolling
-    sums run over one row per day, partitioned by hub and direction.
+    One aggregation reduces the history to a row per hub and day holding both
+    directions. Each day is then repeated, with zero counts, up to the hub's
+    next day with movements, so every hub has all days from its first to its
+    last and the rolling sums run over one row per day.
     """
-    late = (delay_minutes() >= LATE_MINUTES)
-    daily = (history.groupBy("hub", "arrival", "flight_date")
-                    .agg(F.count(F.lit(1)).alias("movements"),
-                         F.count("actual").alias("known"),
-                         F.count_if(late).alias("late")))
-    span = history.groupBy("hub").agg(F.min("flight_date").alias("first"), F.max("flight_date").alias("last"))
-    calendar = span.select(
-        "hub", F.explode(F.array(F.lit(True), F.lit(False))).alias("arrival"),
-        F.explode(F.sequence("first", "last")).alias("flight_date"))
-    full = (calendar.join(daily, ["hub", "arrival", "flight_date"], "left")
-                    .select("hub", "arrival", "flight_date",
-                            *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                              for c in ["movements", "known", "late"]]))
+    def counts(arrival: bool) -> Column:
+        rows = F.col("arrival") == arrival
+        return F.struct(F.lit(arrival).alias("arrival"), F.count_if(rows).alias("movements"),
+                        F.count_if(rows & F.col("actual").isNotNull()).alias("known"),
+                        F.count_if(rows & (delay_minutes() >= LATE_MINUTES)).alias("late"))
+
+    daily = (history.where(F.col("hub").isNotNull() & F.col("flight_date").isNotNull())
+                    .groupBy("hub", "flight_date").agg(F.array(counts(True), counts(False)).alias("directions")))
+    following = F.lead("flight_date").over(Window.partitionBy("hub").orderBy("flight_date"))
+    gaps = F.coalesce(F.datediff(following, "flight_date") - 1, F.lit(0))
+    days = (daily.withColumn("gaps", gaps)
+                 .select("hub", "flight_date", "directions", F.explode(F.sequence(F.lit(0), "gaps")).alias("after"))
+                 .select("hub", F.date_add("flight_date", F.col("after")).alias("flight_date"), "after",
+                         F.inline("directions")))
+    full = days.select("hub", "arrival", "flight_date",
+                       *[F.when(F.col("after") == 0, F.col(c)).otherwise(0).cast("long").alias(c)
+                         for c in ["movements", "known", "late"]])
     day_no = F.datediff("flight_date", F.lit("1970-01-01").cast("date"))
     week = Window.partitionBy("hub", "arrival").orderBy(day_no).rangeBetween(-6, 0)
     known7 = F.sum("known").over(week)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.features import build_training_table
 from tarmac.operators.history import clean_movement_history, upsert_movement_history
 from tarmac.session import prepare_session, work_path
 from tarmac.sources.feed import ingest_feed_responses, ingest_with_load_time
-from tarmac.sources.tables import read_feed_pages, read_movements
+from tarmac.sources.tables import read_carriers, read_feed_pages, read_movements
 
 
 def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,12 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, cleaned_history(spark, data_dir), "clean_history_input", data_dir)
 
 
+def stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled departure table, written once for jobs that read it several times."""
+    training = build_training_table(stored_history(spark, data_dir), read_carriers(spark, data_dir))
+    return materialize(spark, training, "training_input", data_dir)
+
+
 def stored_feed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested feed flights, written once for jobs that read them several times."""
     return materialize(spark, feed_flights(spark, data_dir), "feed_flights_input", data_dir)

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators import evaluation as ev
 from tarmac.operators import features as feat
 from tarmac.operators import model as mdl
 from tarmac.operators.profile import trim_arrival_delay
-from tarmac.plans.common import stored_feed_flights
-from tarmac.plans.features import AS_OF, build_training_table, training_table
+from tarmac.plans.common import stored_feed_flights, stored_training_table
+from tarmac.plans.features import AS_OF, build_training_table
 from tarmac.session import lasting_path, work_path
 from tarmac.sources.schemas import FORECAST_LOG
+from tarmac.sources.sinks import write_partitions
 from tarmac.sources.tables import read_carriers
 
 log = logging.getLogger(__name__)
@@ -30,17 +30,17 @@ SCORE_OUTPUT = ["hub", "flight_num", "scheduled_departure", "arrival_flight_num"
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_table(spark, data_dir).where(F.col("delayed").isNotNull())
+    return stored_training_table(spark, data_dir).where(F.col("delayed").isNotNull())
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted carrier-code and destination categories with their one-hot positions."""
-    return mdl.category_table(mdl.fit_features(training_table(spark, data_dir)), spark)
+    return mdl.category_table(mdl.fit_features(stored_training_table(spark, data_dir)), spark)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row's feature vector: ten numbers, the carrier block, the destination block."""
-    training = training_table(spark, data_dir)
+    training = stored_training_table(spark, data_dir)
     assembled = mdl.fit_features(training).transform(training)
     return assembled.select("hub", "flight_num", "scheduled_departure", "delayed",
                             F.col("features"), vector_to_array("features").alias("feature_values"))
@@ -169,20 +169,14 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
                               run_ts: dt.datetime | None = None) -> DataFrame:
     """Score departures of the seven days after ``as_of`` under the inbound-delay scenarios.
 
-    Loads the bundle at ``bundle_path``, which must exist; by default the one
-    saved for this folder by the last full training run, or else by a fit with
-    the starting parameters, which is made if there is none. Appends the run to the prediction history
-    partitioned by run day (replacing that day), logs rows scored and rows
-    predicted late, and returns the stored run.
+    Loads the bundle at ``bundle_path``, by default the one saved for this
+    folder by the last full training run, and raises if none is there. Appends
+    the run to the prediction history partitioned by run day (replacing that
+    day), logs rows scored and rows predicted late, and returns the stored run.
     """
-    bundle = bundle_path
-    if bundle is None:
-        trained = f"{lasting_path(spark, 'delay_model', data_dir)}/bundle"
-        bundle = trained if mdl.bundle_exists(spark, trained) else lasting_path(spark, "boosted_trees", data_dir)
+    bundle = bundle_path or f"{lasting_path(spark, 'delay_model', data_dir)}/bundle"
     if not mdl.bundle_exists(spark, bundle):
-        if bundle_path is not None:
-            raise FileNotFoundError(f"no model is saved at {bundle_path}")
-        train_boosted_trees(spark, data_dir, out_path=bundle)
+        raise FileNotFoundError(f"no model is saved at {bundle}; train_delay_classifier saves one")
     pipeline, meta = mdl.load_bundle(spark, bundle)
     threshold = meta["threshold"] if meta["threshold"] is not None else 0.5
     when = run_ts or dt.datetime.now().replace(microsecond=0)
@@ -196,7 +190,7 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
         F.lit(when).cast("timestamp_ntz").alias("prediction_date"),
         F.lit(float(threshold)).alias("model_threshold"), F.lit(str(meta["version"])).alias("model_version"))
     path = history_path or lasting_path(spark, "scored_departures", data_dir)
-    ev.write_prediction_batch(out, path, distinct=False)
+    write_partitions(out, path, ["run_date"])
     stored = (spark.read.schema(FORECAST_LOG).parquet(path)
                    .where(F.col("run_date") == F.lit(as_of).cast("date")))
     totals = stored.agg(F.count(F.lit(1)).alias("rows"), F.sum("prediction").alias("late")).first()

@@ -8,7 +8,7 @@ from tarmac.operators import profile as prof
 from tarmac.operators.features import fleet_utilisation
 from tarmac.operators.history import CLEAN_MOVEMENT_HISTORY_SQL as _HISTORY_SQL
 from tarmac.operators.linking import previous_flight as link_previous_flight
-from tarmac.plans.common import cleaned_history, stored_history
+from tarmac.plans.common import cleaned_history, stored_history, stored_training_table
 from tarmac.plans.features import BUILD_TRAINING_TABLE_SQL as _TRAINING_SQL
 from tarmac.plans.features import _LINKED_SQL, training_table
 from tarmac.session import prepare_session
@@ -118,12 +118,12 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histograms of the continuous training columns."""
-    return prof.feature_histogram(training_table(spark, data_dir), bins)
+    return prof.feature_histogram(stored_training_table(spark, data_dir), bins)
 
 
 def trim_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with inbound delay inside its 1st to 99th percentiles, or without one."""
-    trimmed = prof.trim_arrival_delay(training_table(spark, data_dir))
+    trimmed = prof.trim_arrival_delay(stored_training_table(spark, data_dir))
     return trimmed.select("hub", "flight_num", "scheduled_departure", "arrival_delay",
                           "scheduled_turnaround", "delayed")
 

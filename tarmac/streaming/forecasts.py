@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators.evaluation import DEPARTURE, forecast_outcomes
 from tarmac.sources.schemas import FORECAST_LOG
 from tarmac.sources.sinks import finish_pending, replace_partitions
-from tarmac.streaming.feed import _exists, _read_or_empty
+from tarmac.streaming.feed import _exists, _read_or_empty, within_range
 
 STATE = T.StructType([f for f in FORECAST_LOG.fields] + [T.StructField("departure_day", T.DateType())])
 
@@ -40,7 +40,8 @@ def apply_forecast_batch(batch: DataFrame, batch_id: int, base: str) -> None:
         rows.unpersist()
         return
     days = rows.select("departure_day").distinct()
-    state = _read_or_empty(spark, path, STATE).join(days, "departure_day", "left_semi")
+    state = (within_range(_read_or_empty(spark, path, STATE), days, "departure_day")
+             .join(days, "departure_day", "left_semi"))
     both = state.unionByName(rows.select(*state.columns)).distinct()
     latest = Window.partitionBy(*DEPARTURE)
     kept = (both.withColumn("_latest", F.max("run_date").over(latest))
@@ -52,7 +53,7 @@ def apply_forecast_batch(batch: DataFrame, batch_id: int, base: str) -> None:
 def start_forecast_outcomes(spark: SparkSession, landing: str, base: str,
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream over landed log files; state and checkpoint live under ``base``."""
-    stream = spark.readStream.schema(FORECAST_LOG).parquet(landing)
+    stream = spark.readStream.schema(FORECAST_LOG).option("maxFilesPerTrigger", 1000).parquet(landing)
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: apply_forecast_batch(df, batch_id, base))
               .option("checkpointLocation", f"{base.rstrip('/')}/checkpoint"))
