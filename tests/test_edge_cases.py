@@ -178,3 +178,35 @@ def test_roc_keeps_ties_half(spark):
     outcomes = spark.createDataFrame([(0.5, 1), (0.5, 0)], "score double, late int").withColumn(
         "model_version", F.lit("m"))
     assert ev.roc_auc(outcomes).where("model_version = 'all'").first()["auc"] == pytest.approx(0.5)
+
+
+def test_curves_of_clustered_scores(spark):
+    # Made-up scores: nearly all lie within a millionth of each other.
+    scores = [0.0, 1.0] + [0.5 + (i * 37 % 1000) * 1e-9 for i in range(3000)]
+    late = [i * i % 7 % 2 for i in range(len(scores))]
+    outcomes = spark.createDataFrame(list(zip(scores, late, ["m"] * len(scores))),
+                                     "score double, late int, model_version string")
+    curve = {r["threshold"]: (r["tp"], r["fp"]) for r in ev.pr_curve(outcomes).collect()}
+    assert curve == {t: (sum(y for s, y in zip(scores, late) if s >= t),
+                         sum(1 - y for s, y in zip(scores, late) if s >= t)) for t in set(scores)}
+
+
+def test_rolling_days_fill_gaps(spark):
+    # Made-up movements: two days apart, departures only.
+    history = spark.sql("""
+        SELECT 'AAA' AS hub, false AS arrival, d AS flight_date, CAST(d AS TIMESTAMP_NTZ) AS scheduled,
+               CAST(d AS TIMESTAMP_NTZ) + make_dt_interval(0, 0, m) AS actual
+        FROM VALUES (DATE'2025-01-01', 20), (DATE'2025-01-01', 0), (DATE'2025-01-03', NULL), (NULL, 5) AS t(d, m)""")
+    rows = {(r["flight_date"].day, r["arrival"]): (r["movements"], r["known"], r["late"], r["late_share_7d"])
+            for r in prof.daily_punctuality_rolling(history).collect()}
+    assert rows == {(1, False): (2, 2, 1, 0.5), (2, False): (0, 0, 0, 0.5), (3, False): (1, 0, 0, 0.5),
+                    **{(day, True): (0, 0, 0, None) for day in (1, 2, 3)}}
+
+
+def test_distinct_counts_are_exact_when_small(spark):
+    # Made-up movements: many flight numbers of few airlines.
+    rows = spark.range(3000).selectExpr("'AAA' AS hub", "DATE'2025-01-01' AS flight_date",
+                                        "concat('X', id) AS flight_num", "if(id % 4 = 0, NULL, concat('A', id % 4)) AS airline")
+    row = prof.approx_flight_cardinality(rows).first()
+    assert row["airlines"] == 3
+    assert abs(row["flights"] - 3000) < 150

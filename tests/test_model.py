@@ -15,7 +15,7 @@ def test_boosted_trees_stop_early(spark, small_dir):
     out = work_path(spark, f"trees-{uuid.uuid4().hex[:8]}")
     row = model_jobs.train_boosted_trees(spark, small_dir, max_rounds=12, patience=3, out_path=out).first()
     assert 1 <= row["best_round"] <= row["rounds_fitted"] <= 12
-    assert row["test_auc"] is not None and 0.0 <= row["test_auc"] <= 1.0
+    assert row["test_auc"] > 0.6
 
 
 def test_train_save_load_and_score(spark, small_dir):
@@ -25,7 +25,8 @@ def test_train_save_load_and_score(spark, small_dir):
     rows = {r["split"]: r for r in report.collect()}
     assert set(rows) == {"train", "validation", "test"}
     assert len({r["threshold"] for r in rows.values()}) == 1
-    assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in rows.values())
+    assert all(r["auc"] > 0.6 for r in rows.values())
+    assert spark.read.parquet(f"{base}/search/results").count() == 2
 
     history = work_path(spark, f"prediction-history-{uuid.uuid4().hex[:8]}")
     scored = model_jobs.score_upcoming_departures(spark, small_dir, bundle_path=f"{base}/bundle",
