@@ -5,24 +5,34 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.operators import evaluation as ev
 from tarmac.operators import features as feat
 from tarmac.operators import model as mdl
 from tarmac.operators.profile import trim_arrival_delay
-from tarmac.plans.common import stored_feed_flights, stored_training_table
+from tarmac.plans.common import current_history, materialize, stored_feed_flights, stored_training_table
 from tarmac.plans.features import AS_OF, build_training_table
-from tarmac.session import lasting_path, work_path
+from tarmac.session import lasting_path
 from tarmac.sources.schemas import FORECAST_LOG
 from tarmac.sources.sinks import write_partitions
-from tarmac.sources.tables import read_carriers
+from tarmac.sources.tables import read_carriers, read_forecast_log
 
 log = logging.getLogger(__name__)
 
+MODEL_INPUTS = feat.NUMERIC_FEATURES + feat.CATEGORICAL_FEATURES
+WEEKS_AT_ONCE = 5
+
 SPLIT_OUTPUT = ["hub", "flight_num", "scheduled_departure", "delayed", "split"]
 SCORE_OUTPUT = ["hub", "flight_num", "scheduled_departure", "arrival_flight_num", "scheduled_arrival",
                 "actual_arrival", "arrival_delay", "origin", "destination", "iata", "cargo", "prediction_type",
@@ -64,11 +74,12 @@ def prepared_training(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     fit reads a plain table and a lost executor costs a re-read instead of
     a recomputation of history cleaning, linking and features.
     """
-    stored = build_training_table(spark, data_dir)
-    trimmed = trim_arrival_delay(stored).where(F.col("delayed").isNotNull())
-    path = work_path(spark, "model_input", fresh=True, scope=data_dir)
-    mdl.stratified_split(trimmed, seed=seed).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _trimmed_and_split(spark, build_training_table(spark, data_dir), data_dir, seed)
+
+
+def _trimmed_and_split(spark: SparkSession, training: DataFrame, data_dir: str, seed: int) -> DataFrame:
+    trimmed = trim_arrival_delay(training).where(F.col("delayed").isNotNull())
+    return materialize(spark, mdl.stratified_split(trimmed, seed=seed), "model_input", data_dir)
 
 
 def _fit_model(split_rows: DataFrame, params: dict, positive_weight: float | None, max_rounds: int,
@@ -128,6 +139,37 @@ def random_search(spark: SparkSession, data_dir: str, seed: int = 42, draws: int
     return _search(spark, prepared_training(spark, data_dir, seed), seed, draws, folds, max_rounds, path)[0]
 
 
+@dataclass(frozen=True)
+class TrainedClassifier:
+    """A searched and fitted classifier, the rows it was fitted on with their scores, and its metadata."""
+
+    features: PipelineModel
+    booster: GBTClassificationModel
+    scored: DataFrame
+    meta: dict
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return mdl.positive_probability(self.booster.transform(self.features.transform(rows)))
+
+
+def _search_and_fit(spark: SparkSession, split_rows: DataFrame, seed: int, draws: int, folds: int, max_rounds: int,
+                    patience: int, version: str) -> TrainedClassifier:
+    _, chosen = _search(spark, split_rows, seed, draws, folds, max_rounds, f"{version}/search")
+    positive_rate = split_rows.agg(F.avg(F.col("delayed").cast("double"))).first()[0]
+    features, model, scored, fitted, best = _fit_model(split_rows, chosen, positive_rate, max_rounds, patience, seed)
+    threshold, _ = mdl.best_f1_threshold(scored.where(F.col("split") == "validation"))
+    return TrainedClassifier(features, model, scored, {
+        "version": f"delay-{version.rsplit('/', 1)[-1]}", "threshold": threshold, "params": chosen,
+        "positive_weight": positive_rate, "rounds_fitted": fitted, "best_round": best})
+
+
+def _save_version(trained: TrainedClassifier, training: DataFrame, version: str) -> None:
+    """Save a model version: first the scores it gives to the training table, then the bundle."""
+    scores = trained.score(training).select(*MODEL_INPUTS, F.col("prob").alias("trained_prob"))
+    scores.distinct().write.mode("overwrite").parquet(f"{version}/scores")
+    mdl.save_bundle(f"{version}/bundle", trained.features, trained.booster, trained.meta)
+
+
 def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, draws: int = 25, folds: int = 5,
                            max_rounds: int = mdl.MAX_ROUNDS, patience: int = 10,
                            out_path: str | None = None) -> DataFrame:
@@ -135,28 +177,138 @@ def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, d
 
     Late rows are weighted by the overall late share in the refit. Metrics
     are reported per split; the threshold is tuned on validation only. The
-    search results lie beside the saved bundle.
+    model is saved as a new version, with the search results beside it, and
+    is the one in use from then on.
     """
-    split_rows = prepared_training(spark, data_dir, seed)
-    path = out_path or lasting_path(spark, "delay_model", data_dir)
-    _, chosen = _search(spark, split_rows, seed, draws, folds, max_rounds, f"{path}/search")
-    positive_rate = split_rows.agg(F.avg(F.col("delayed").cast("double"))).first()[0]
-    features, model, scored, fitted, best = _fit_model(split_rows, chosen, positive_rate, max_rounds,
-                                                       patience, seed)
-    threshold, _ = mdl.best_f1_threshold(scored.where(F.col("split") == "validation"))
-    version = f"delay-{dt.date.today().isoformat()}-{seed}"
-    mdl.save_bundle(f"{path}/bundle", features, model,
-                    {"version": version, "threshold": threshold, "params": chosen,
-                     "positive_weight": positive_rate, "rounds_fitted": fitted, "best_round": best})
+    training = build_training_table(spark, data_dir)
+    version = mdl.new_version(out_path or lasting_path(spark, "delay_model", data_dir))
+    trained = _search_and_fit(spark, _trimmed_and_split(spark, training, data_dir, seed), seed, draws, folds,
+                              max_rounds, patience, version)
+    _save_version(trained, training, version)
+    threshold = trained.meta["threshold"]
     rows = []
     for split in ["train", "validation", "test"]:
-        part = scored.where(F.col("split") == split)
+        part = trained.scored.where(F.col("split") == split)
         stats = part.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
         rows.append((split, stats["n"], stats["rate"], mdl.auc_of(part), threshold, mdl.f1_at(part, threshold)))
     schema = "split string, rows bigint, positive_rate double, auc double, threshold double, f1 double"
     return spark.createDataFrame(rows, schema)
 
 
+def _saved_version(spark: SparkSession, path: str) -> str:
+    version = mdl.version_in_use(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no model is saved at {path}; train_delay_classifier saves one")
+    return version
+
+
+def reload_model_bundle(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the training table with the saved model and count the scores that saving has changed.
+
+    Needs nothing but what lies in storage, and never trains: without a saved
+    model it raises. Before a model is saved, its scores are kept beside it for
+    every combination of inputs. One row per value of ``delayed``; ``changed``
+    counts rows whose score or prediction differs from then. Rows with inputs
+    that were not in the training table at that time count too.
+    """
+    version = _saved_version(spark, model_path or lasting_path(spark, "delay_model", data_dir))
+    pipeline, meta = mdl.load_bundle(spark, f"{version}/bundle")
+    before = spark.read.parquet(f"{version}/scores").withColumnsRenamed({c: f"_{c}" for c in MODEL_INPUTS})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MODEL_INPUTS])
+    rows = mdl.positive_probability(pipeline.transform(build_training_table(spark, data_dir)))
+    late = lambda score: F.col(score) >= F.lit(meta["threshold"]).cast("double")
+    kept = (F.abs(F.col("prob") - F.col("trained_prob")) <= 1e-9) & late("prob").eqNullSafe(late("trained_prob"))
+    return (rows.select("delayed", "prob", *MODEL_INPUTS).join(before, same, "left").groupBy("delayed")
+                .agg(F.count(F.lit(1)).alias("rows"), F.avg("prob").alias("mean_prob"),
+                     F.count_if(late("prob")).alias("predicted_late"),
+                     F.count_if(~F.coalesce(kept, F.lit(False))).alias("changed")))
+
+
+def backtest_delay_model(spark: SparkSession, data_dir: str, min_weeks: int = 8, seed: int = 42,
+                         max_rounds: int = mdl.MAX_ROUNDS, patience: int = mdl.PATIENCE) -> DataFrame:
+    """Score each past week with a model trained on the weeks before it only.
+
+    Starts ``min_weeks`` weeks after the first week. Bounds of the trimming,
+    encoders, boosted trees and threshold all come from earlier rows, of which
+    15% are set aside for stopping and the threshold. The weeks are fitted side
+    by side.
+    """
+    labelled = build_training_table(spark, data_dir).where(F.col("delayed").isNotNull()).withColumn(
+        "week", F.date_trunc("week", "scheduled_departure").cast("date"))
+    weeks = sorted(row["week"] for row in labelled.select("week").distinct().collect())
+
+    def backtest(week: dt.date) -> tuple:
+        earlier = trim_arrival_delay(labelled.where(F.col("week") < F.lit(week)))
+        split = mdl.stratified_split(earlier, seed=seed, fractions=(0.85, 0.15))
+        aside = F.when(F.col("split") == "train", "train").otherwise("validation")
+        rows = materialize(spark, split.withColumn("split", aside), "backtest_input", data_dir)
+        features, model, scored, _, _ = _fit_model(rows, mdl.START_PARAMS, mdl.START_PARAMS["positive_weight"],
+                                                   max_rounds, patience, seed)
+        threshold, _ = mdl.best_f1_threshold(scored.where(F.col("split") == "validation"))
+        tested = mdl.positive_probability(model.transform(features.transform(labelled.where(F.col("week") == F.lit(week)))))
+        tested = materialize(spark, tested.select("prob", F.col("delayed").alias("label")), "backtest_scores", data_dir)
+        counts = ev.confusion_matrix(tested.select(F.col("prob").alias("score"), F.col("label").alias("late")), threshold).first()
+        tp, fp, fn, tn = (counts[c] for c in ("tp", "fp", "fn", "tn"))
+        ratio = lambda part, whole: part / whole if whole and threshold is not None else None
+        total = tp + fp + fn + tn
+        return (week, rows.count(), total, (tp + fn) / total, mdl.auc_of(tested),
+                ratio(tp, tp + fp), ratio(tp, tp + fn), ratio(2 * tp, 2 * tp + fp + fn))
+
+    scored_weeks = [week for week in weeks if week >= weeks[0] + dt.timedelta(weeks=min_weeks)]
+    with ThreadPoolExecutor(WEEKS_AT_ONCE) as pool:
+        rows = list(pool.map(backtest, scored_weeks))
+    return spark.createDataFrame(rows, "week date, train_rows bigint, test_rows bigint, late_share double, auc double, "
+                                       "precision double, recall double, f1 double")
+
+
+def _logged_features(logged: DataFrame, history: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Model inputs of logged predictions, with the inbound flight and delay that were logged."""
+    rows = logged.select(*ev.DEPARTURE, "destination", "cargo", "scheduled_arrival", "arrival_delay", "late",
+                      F.to_date("scheduled_departure").alias("flight_date"))
+    return feat.departure_features(rows, feat.route_options(history), carriers)
+
+
+def retrain_on_drift(spark: SparkSession, data_dir: str, f1_floor: float = 0.5, force: bool = True, seed: int = 42,
+                     draws: int = 25, folds: int = 5, max_rounds: int = mdl.MAX_ROUNDS, patience: int = 10,
+                     model_path: str | None = None) -> DataFrame:
+    """Retrain when logged predictions have slipped, and switch only to a model that ranks better.
+
+    Judges the predictions of the last seven departure days. If their F1 is
+    below ``f1_floor``, or with ``force``, a candidate is trained on earlier
+    departures and scores the same log rows. If its AUC is higher it is saved
+    as a new version, which is then the one in use; older versions stay.
+    """
+    logged = read_forecast_log(spark, data_dir)
+    history = materialize(spark, current_history(spark, data_dir), "current_history_input", data_dir)
+    outcomes = materialize(spark, ev.forecast_outcomes(logged, history), "outcomes_input", data_dir)
+    last_day = outcomes.agg(F.max(F.to_date("scheduled_departure"))).first()[0]
+    first_day = None if last_day is None else last_day - dt.timedelta(days=6)
+    judged = outcomes.where(F.to_date("scheduled_departure") >= F.lit(first_day).cast("date"))
+    hit, late = F.col("predicted") == 1, F.col("late") == 1
+    n = judged.agg(F.count(F.lit(1)).alias("all"), F.count_if(late).alias("late"), F.count_if(hit & late).alias("tp"),
+                   F.count_if(hit).alias("hits")).first()
+    current_f1 = 2 * n["tp"] / (n["hits"] + n["late"]) if n["hits"] + n["late"] else None
+    current_auc = mdl.auc_of(judged.select(F.col("score").alias("prob"), F.col("late").alias("label")))
+    drift = current_f1 is not None and current_f1 < f1_floor
+    candidate_auc, replaced = None, False
+    if (drift or force) and n["all"]:
+        training = build_training_table(spark, data_dir)
+        earlier = training.where(F.to_date("scheduled_departure") < F.lit(first_day))
+        version = mdl.new_version(model_path or lasting_path(spark, "delay_model", data_dir))
+        candidate = _search_and_fit(spark, _trimmed_and_split(spark, earlier, data_dir, seed), seed, draws, folds,
+                                    max_rounds, patience, version)
+        rows = ev.distinct_log(logged).join(judged.select(*ev.DEPARTURE, "run_date", "late"), [*ev.DEPARTURE, "run_date"])
+        scored = candidate.score(_logged_features(rows, history, read_carriers(spark, data_dir)))
+        means = scored.groupBy(*ev.DEPARTURE).agg(ev.stable_mean(F.col("prob")).alias("prob"), F.max("late").alias("label"))
+        candidate_auc = mdl.auc_of(materialize(spark, means, "candidate_scores", data_dir))
+        replaced = None not in (candidate_auc, current_auc) and candidate_auc > current_auc
+        if replaced:
+            _save_version(candidate, training, version)
+    return spark.createDataFrame(
+        [(drift, n["all"], n["late"], current_f1, current_auc, candidate_auc, replaced)],
+        "drift boolean, departures bigint, late bigint, current_f1 double, current_auc double, candidate_auc double, replaced boolean")
+
+
 def _upcoming_features(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     flights = stored_feed_flights(spark, data_dir)
     window = feat.upcoming_window(flights, as_of)
@@ -169,12 +321,12 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
                               run_ts: dt.datetime | None = None) -> DataFrame:
     """Score departures of the seven days after ``as_of`` under the inbound-delay scenarios.
 
-    Loads the bundle at ``bundle_path``, by default the one saved for this
-    folder by the last full training run, and raises if none is there. Appends
+    Loads the bundle at ``bundle_path``, by default that of the model version in
+    use for this folder, and raises if none is there. Appends
     the run to the prediction history partitioned by run day (replacing that
     day), logs rows scored and rows predicted late, and returns the stored run.
     """
-    bundle = bundle_path or f"{lasting_path(spark, 'delay_model', data_dir)}/bundle"
+    bundle = bundle_path or f"{_saved_version(spark, lasting_path(spark, 'delay_model', data_dir))}/bundle"
     if not mdl.bundle_exists(spark, bundle):
         raise FileNotFoundError(f"no model is saved at {bundle}; train_delay_classifier saves one")
     pipeline, meta = mdl.load_bundle(spark, bundle)

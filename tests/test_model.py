@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators.model import version_in_use
 from tarmac.plans import features as feature_jobs
 from tarmac.plans import model as model_jobs
 from tarmac.session import work_path
@@ -26,16 +28,51 @@ def test_train_save_load_and_score(spark, small_dir):
     assert set(rows) == {"train", "validation", "test"}
     assert len({r["threshold"] for r in rows.values()}) == 1
     assert all(r["auc"] > 0.6 for r in rows.values())
-    assert spark.read.parquet(f"{base}/search/results").count() == 2
+    version = version_in_use(spark, base)
+    assert spark.read.parquet(f"{version}/search/results").count() == 2
+
+    reloaded = model_jobs.reload_model_bundle(spark, small_dir, model_path=base).collect()
+    assert {r["delayed"] for r in reloaded} == {0, 1, None}
+    assert sum(r["rows"] for r in reloaded) == feature_jobs.build_training_table(spark, small_dir).count()
+    assert all(r["changed"] == 0 and 0 < r["mean_prob"] < 1 for r in reloaded)
 
     history = work_path(spark, f"prediction-history-{uuid.uuid4().hex[:8]}")
-    scored = model_jobs.score_upcoming_departures(spark, small_dir, bundle_path=f"{base}/bundle",
+    scored = model_jobs.score_upcoming_departures(spark, small_dir, bundle_path=f"{version}/bundle",
                                                   history_path=history)
     expected = feature_jobs.inbound_scenarios(spark, small_dir).count()
     assert scored.count() == expected
     threshold = rows["test"]["threshold"]
     wrong = scored.where((F.col("prediction") == 1) != (F.col("prediction_prob") >= F.lit(threshold)))
     assert wrong.count() == 0
-    again = model_jobs.score_upcoming_departures(spark, small_dir, bundle_path=f"{base}/bundle",
+    again = model_jobs.score_upcoming_departures(spark, small_dir, bundle_path=f"{version}/bundle",
                                                  history_path=history)
     assert again.count() == expected
+
+
+def test_reload_without_a_model_raises(spark, small_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        model_jobs.reload_model_bundle(spark, small_dir, model_path=str(tmp_path))
+
+
+def test_a_version_counts_once_it_is_complete(spark, tmp_path):
+    for name in ["1", "2"]:
+        (tmp_path / "versions" / name / "bundle" / "meta").mkdir(parents=True)
+    assert version_in_use(spark, str(tmp_path)) is None
+    (tmp_path / "versions" / "1" / "bundle" / "meta" / "_SUCCESS").touch()
+    assert version_in_use(spark, str(tmp_path)).endswith("versions/1")
+
+
+def test_retraining_replaces_only_a_worse_model(spark, small_dir):
+    base = work_path(spark, f"retrained-{uuid.uuid4().hex[:8]}")
+    quiet = model_jobs.retrain_on_drift(spark, small_dir, f1_floor=0.0, force=False, model_path=base).first()
+    assert not quiet["drift"] and not quiet["replaced"] and quiet["candidate_auc"] is None
+    row = model_jobs.retrain_on_drift(spark, small_dir, draws=1, folds=2, max_rounds=10, patience=3, model_path=base).first()
+    assert row["departures"] == quiet["departures"] > row["late"] > 0
+    assert row["replaced"] == (row["candidate_auc"] > row["current_auc"])
+    assert (version_in_use(spark, base) is not None) == row["replaced"]
+
+
+def test_backtest_scores_each_later_week(spark, small_dir):
+    rows = sorted(model_jobs.backtest_delay_model(spark, small_dir, min_weeks=11, max_rounds=8, patience=2).collect())
+    assert len(rows) == 2 and rows[0]["train_rows"] < rows[1]["train_rows"]
+    assert all(r["auc"] > 0.6 and 0 < r["late_share"] < 1 for r in rows)
