@@ -99,12 +99,11 @@ def density_bandwidth(values: DataFrame, groups: list[str], value: str,
                    .agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
                         F.stddev_samp(v).alias("sd"),
                         F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("q")))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    keyed = stats.select(*groups, "lo", width.alias("w"))
+    keyed = stats.select(*groups, "lo", (F.col("hi") - F.col("lo")).alias("span"))
     binned = (values.where(v.isNotNull())
                     .join(F.broadcast(keyed), groups)
-                    .where(F.col("w") > 0)
-                    .groupBy(*groups, F.floor((v - F.col("lo")) / F.col("w")).cast("int").alias("bin"))
+                    .where(F.col("span") > 0)
+                    .groupBy(*groups, F.floor(bins * (v - F.col("lo")) / F.col("span")).cast("int").alias("bin"))
                     .agg(F.count(F.lit(1)).alias("c")))
     stat_rows = stats.collect()
     counts: dict[tuple, np.ndarray] = {}
