@@ -5,8 +5,11 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tarmac.operators import model as operators
 from tarmac.operators.model import version_in_use
 from tarmac.plans import features as feature_jobs
 from tarmac.plans import model as model_jobs
@@ -20,6 +23,37 @@ def test_boosted_trees_stop_early(spark, small_dir):
     assert row["test_auc"] > 0.6
 
 
+@pytest.fixture(scope="module")
+def additive_rows(spark):
+    """Made-up rows whose label adds up eight features, so that many small trees are needed."""
+    names = [f"x{i}" for i in range(8)]
+    rows = spark.range(0, 3000, numPartitions=1).select(
+        F.col("id").alias("flight_num"), *[F.rand(i).alias(name) for i, name in enumerate(names)])
+    noisy = sum(F.col(name) for name in names) + F.rand(99)
+    return VectorAssembler(inputCols=names, outputCol="features").transform(
+        rows.withColumn("delayed", (noisy > 4.5).cast("int"))).cache()
+
+
+def test_search_lets_small_steps_finish(additive_rows, monkeypatch):
+    slow = {"max_depth": 3, "step_size": 0.001, "min_rows_per_node": 1, "feature_fraction": 0.3}
+    monkeypatch.setattr(operators, "search_space", lambda draws, seed: [slow])
+    short, whole = (operators.random_search(additive_rows, 1, 2, max_rounds=n)[0]["mean_auc"] for n in (2, 30))
+    assert whole > short + 0.01
+
+
+def test_model_cut_after_a_round_equals_a_fit_of_that_many(additive_rows, tmp_path):
+    rows = operators.with_label_and_weight(additive_rows, 0.3)
+    params = {"max_depth": 4, "step_size": 0.1, "feature_fraction": 0.5}
+    longer, fitted = (operators.booster(params, n).fit(rows) for n in (6, 4))
+    cut = operators.first_rounds(longer, 4)
+    cut.save(f"{tmp_path}/cut")
+    cut = GBTClassificationModel.load(f"{tmp_path}/cut")
+    assert cut.getNumTrees == 4
+    probabilities = [[r["prob"] for r in operators.positive_probability(m.transform(rows)).select("prob").collect()]
+                     for m in (cut, fitted)]
+    assert probabilities[0] == probabilities[1]
+
+
 def test_train_save_load_and_score(spark, small_dir):
     base = work_path(spark, f"delay-model-{uuid.uuid4().hex[:8]}")
     report = model_jobs.train_delay_classifier(spark, small_dir, draws=2, folds=2,
