@@ -35,7 +35,7 @@ CORE_SHARE = 0.75
 MIN_GROUP = 200
 MAX_STEPS = 8
 #: Share of normally distributed documents that the distance limit would reject.
-TAIL = 1e-7
+TAIL = 0.001
 #: Smallest standard deviation of each part of the vector. Most documents have no
 #: symbols and no repeats at all, so their own spread would reject a single one.
 LEAST_SPREAD = [0.5, 0.1, 0.05, 0.1, 0.1]

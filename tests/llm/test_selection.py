@@ -48,6 +48,17 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert {row["doc_id"] for row in kept.collect()} == {i for i in range(600) if i % 10}
 
 
+def test_partly_junk_texts_go(spark):
+    """Made-up prose; in every tenth text, half of the words have a bar between them."""
+    rows = []
+    for i in range(400):
+        words = prose(i, 50 + i % 200).split()
+        half = len(words) // 2 if i % 10 == 0 else 0
+        rows.append((i, " | ".join(words[:half]) + " " + " ".join(words[half:]), "en", "web", None))
+    kept = {row["doc_id"] for row in drop_low_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {i for i in range(400) if i % 10}
+
+
 def test_classifier_on_held_out_labels(spark, no_docs):
     docs = mixed_quality(spark)
     labels = spark.range(0, 600, 2).selectExpr("id AS doc_id", "CAST(id % 10 > 0 AS INT) AS quality")
