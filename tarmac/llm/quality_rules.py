@@ -32,7 +32,7 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 #: Share of a group's documents that the estimate rests on.
 CORE_SHARE = 0.75
 #: Groups with fewer documents are pooled: into their language, then into one.
-MIN_GROUP = 200
+MIN_GROUP = 30
 MAX_STEPS = 8
 #: Share of normally distributed documents that the distance limit would reject.
 TAIL = 0.001

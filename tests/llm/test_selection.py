@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.mixing import draw_mixture, draw_probabilities, token_counts
 from tarmac.llm.quality_classifier import classify_quality
-from tarmac.llm.quality_rules import STATISTICS, drop_low_quality, judge_quality
+from tarmac.llm.quality_rules import STATISTICS, drop_low_quality, group_pools, judge_quality
 from tarmac.llm.sharding import assign_shards, plan_stretches, ring_nodes
 
 from .conftest import SCHEMA, prose
@@ -59,6 +59,12 @@ def test_partly_junk_texts_go(spark):
     assert kept == {i for i in range(400) if i % 10}
 
 
+def test_small_sources_have_their_own_estimate(spark):
+    groups = spark.createDataFrame([("de", "a", 40), ("de", "b", 500), ("de", "c", 5)], "lang string, source string, n long")
+    pools = {row["source"]: row["pool"] for row in group_pools(groups).collect()}
+    assert pools == {"a": '{"lang":"de","source":"a"}', "b": '{"lang":"de","source":"b"}', "c": "rest"}
+
+
 def test_classifier_on_held_out_labels(spark, no_docs):
     docs = mixed_quality(spark)
     labels = spark.range(0, 600, 2).selectExpr("id AS doc_id", "CAST(id % 10 > 0 AS INT) AS quality")
