@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import keep_ids
+from tarmac.llm.storage import keep_one_each
 from tarmac.sources.tables import table_path
 
 
@@ -51,8 +51,8 @@ def exact_groups(docs: DataFrame, keep: str = "smallest",
 
 
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return keep_ids(docs, exact_groups(docs, keep).where("kept"))
+    """One row of each text, with all its columns."""
+    return keep_one_each(docs, exact_groups(docs, keep).where("kept"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.storage import checkpointed, keep_ids
+from tarmac.llm.storage import checkpointed, keep_one_each, text_sha256
 from tarmac.llm.texts import text_slices, utf8_texts
 from tarmac.sources.tables import table_path
 
@@ -131,8 +131,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The documents with the smallest id of their near-duplicate group, with all their columns."""
-    return keep_ids(docs, near_duplicate_groups(docs, shingle_words, radius).where("doc_id <=> component_id"))
+    """One row of each near-duplicate group, that with the smallest id, with all its columns.
+
+    Rows are told apart by id and text, as ids can be null or repeated.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_sha256(F.col("text")).alias("text_sha256"))
+    groups = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, radius)
+    return keep_one_each(docs, groups.where("doc_id = component_id").select("doc_id.*"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

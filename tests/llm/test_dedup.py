@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tarmac.llm.near_dedup import (
 )
 from tarmac.llm.substring_dedup import remove_repeated_passages
 
+from .conftest import SCHEMA, prose
+
 
 def components(links: list[tuple[int, int]]) -> dict[int, int]:
     """Smallest reachable node of every linked node."""
@@ -114,3 +117,13 @@ def test_repeated_passages(spark, odd_docs, odd_texts, no_docs):
     shared = " ".join(dice.choice("abcdef") for _ in range(40))
     texts = {i: f"{text} {shared} {i}" if i % 2 else text for i, text in texts.items()}
     assert read(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)) == brute_passages(texts, 13)
+
+
+def test_repeated_rows_and_null_ids_leave_one_row_of_each_text(spark):
+    first, second, third = (prose(i, 40) for i in range(3))
+    rows = [(1, first), (2, second), (None, first), (None, third), (None, third)]
+    docs = spark.createDataFrame([(i, text, "en", "web", None) for i, text in rows * 2], SCHEMA)
+    for drop in (drop_exact_copies, drop_near_copies):
+        kept = drop(docs)
+        assert kept.columns == docs.columns
+        assert Counter((row["doc_id"], row["text"]) for row in kept.collect()) == Counter([(1, first), (2, second), (None, third)])
