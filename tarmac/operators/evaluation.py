@@ -210,6 +210,15 @@ def roc_auc(outcomes: DataFrame, group: str = "model_version") -> DataFrame:
     """
     both = outcomes.select(F.col(group).alias("_g"), "score", "late").unionByName(
         outcomes.select(F.lit("all").alias("_g"), "score", "late"))
+    return _auc_by_group(both)
+
+
+def overall_auc(outcomes: DataFrame) -> DataFrame:
+    """The ``'all'`` row of :func:`roc_auc` alone; no row without outcomes."""
+    return _auc_by_group(outcomes.select(F.lit("all").alias("_g"), "score", "late"))
+
+
+def _auc_by_group(both: DataFrame) -> DataFrame:
     cum = cumulative_from_top(score_counts(both, ["_g"]), ["_g"], "score", ["pos", "neg"])
     totals = both.groupBy("_g").agg(F.count_if(F.col("late") == 1).alias("positives"),
                                     F.count_if(F.col("late") == 0).alias("negatives"))

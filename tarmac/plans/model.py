@@ -89,7 +89,11 @@ def _fit_model(split_rows: DataFrame, params: dict, positive_weight: float | Non
                                  split_rows.count()).cache()
     train = data.where(F.col("split") == "train")
     validation = data.where(F.col("split") == "validation")
-    model, fitted, best = mdl.fit_with_patience(train, validation, params, max_rounds, patience, seed=seed)
+    if "rounds" in params:  # known from a search, so no row is held out to find them
+        model = mdl.booster(params, params["rounds"], seed).fit(train)
+        fitted = best = params["rounds"]
+    else:
+        model, fitted, best = mdl.fit_with_patience(train, validation, params, max_rounds, patience, seed=seed)
     scored = mdl.positive_probability(model.transform(data)).cache()
     return features, model, scored, fitted, best
 
@@ -119,13 +123,14 @@ SEARCH_SCHEMA = T.StructType([
 
 
 def _search(spark: SparkSession, split_rows: DataFrame, seed: int, draws: int, folds: int, max_rounds: int,
-            path: str) -> tuple[DataFrame, dict]:
+            path: str, patience: int = mdl.SEARCH_PATIENCE, positive_weight: float = 0.3) -> tuple[DataFrame, dict]:
     train = split_rows.where(F.col("split") == "train")
     features = mdl.fit_features(train)
-    results = mdl.random_search(features.transform(train), draws=draws, folds=folds, seed=seed, max_rounds=max_rounds)
+    results = mdl.random_search(features.transform(train), draws=draws, folds=folds, seed=seed, max_rounds=max_rounds,
+                                patience=patience, positive_weight=positive_weight)
     rows = [tuple(r[name] for name in SEARCH_SCHEMA.names) for r in results]
     best = min(results, key=lambda r: r["rank"])
-    chosen = {k: best[k] for k in ["max_depth", "step_size", "min_rows_per_node", "feature_fraction"]}
+    chosen = {k: best[k] for k in ["max_depth", "step_size", "min_rows_per_node", "feature_fraction", "rounds"]}
     spark.createDataFrame(rows, SEARCH_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/results")
     spark.createDataFrame([(json.dumps(chosen, sort_keys=True),)], "params string").coalesce(1) \
          .write.mode("overwrite").json(f"{path}/best")
@@ -154,8 +159,8 @@ class TrainedClassifier:
 
 def _search_and_fit(spark: SparkSession, split_rows: DataFrame, seed: int, draws: int, folds: int, max_rounds: int,
                     patience: int, version: str) -> TrainedClassifier:
-    _, chosen = _search(spark, split_rows, seed, draws, folds, max_rounds, f"{version}/search")
     positive_rate = split_rows.agg(F.avg(F.col("delayed").cast("double"))).first()[0]
+    _, chosen = _search(spark, split_rows, seed, draws, folds, max_rounds, f"{version}/search", patience, positive_rate)
     features, model, scored, fitted, best = _fit_model(split_rows, chosen, positive_rate, max_rounds, patience, seed)
     threshold, _ = mdl.best_f1_threshold(scored.where(F.col("split") == "validation"))
     return TrainedClassifier(features, model, scored, {
@@ -175,8 +180,9 @@ def train_delay_classifier(spark: SparkSession, data_dir: str, seed: int = 42, d
                            out_path: str | None = None) -> DataFrame:
     """Train end to end: trim, encode, split, search, refit, pick the validation best-F1 threshold, save.
 
-    Late rows are weighted by the overall late share in the refit. Metrics
-    are reported per split; the threshold is tuned on validation only. The
+    Late rows are weighted by the overall late share. The best draw is refitted
+    to the whole train split with as many rounds as its folds needed. Metrics are
+    reported per split; the threshold is tuned on validation only. The
     model is saved as a new version, with the search results beside it, and
     is the one in use from then on.
     """

@@ -9,11 +9,12 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tarmac.operators import boosting
 from tarmac.operators import model as operators
 from tarmac.operators.model import version_in_use
 from tarmac.plans import features as feature_jobs
 from tarmac.plans import model as model_jobs
-from tarmac.session import work_path
+from tarmac.session import shared_dir, work_path
 
 
 def test_boosted_trees_stop_early(spark, small_dir):
@@ -37,7 +38,9 @@ def additive_rows(spark):
 def test_search_lets_small_steps_finish(additive_rows, monkeypatch):
     slow = {"max_depth": 3, "step_size": 0.001, "min_rows_per_node": 1, "feature_fraction": 0.3}
     monkeypatch.setattr(operators, "search_space", lambda draws, seed: [slow])
-    short, whole = (operators.random_search(additive_rows, 1, 2, max_rounds=n)[0]["mean_auc"] for n in (2, 30))
+    numbers = [f"x{i}" for i in range(8)]
+    short, whole = (operators.random_search(additive_rows, 1, 2, max_rounds=n, numbers=numbers, categories=[])[0]["mean_auc"]
+                    for n in (2, 30))
     assert whole > short + 0.01
 
 
@@ -45,7 +48,7 @@ def test_model_cut_after_a_round_equals_a_fit_of_that_many(additive_rows, tmp_pa
     rows = operators.with_label_and_weight(additive_rows, 0.3)
     params = {"max_depth": 4, "step_size": 0.1, "feature_fraction": 0.5}
     longer, fitted = (operators.booster(params, n).fit(rows) for n in (6, 4))
-    cut = operators.first_rounds(longer, 4)
+    cut = operators.ensemble(longer, [], 4, 0.1)
     cut.save(f"{tmp_path}/cut")
     cut = GBTClassificationModel.load(f"{tmp_path}/cut")
     assert cut.getNumTrees == 4
@@ -54,6 +57,48 @@ def test_model_cut_after_a_round_equals_a_fit_of_that_many(additive_rows, tmp_pa
     assert probabilities[0] == probabilities[1]
 
 
+def probabilities(model, rows) -> list[float]:
+    return [r["prob"] for r in operators.positive_probability(model.transform(rows)).orderBy("flight_num").collect()]
+
+
+def test_continued_boosting_equals_a_single_fit(additive_rows):
+    rows = operators.with_label_and_weight(additive_rows, 0.3)
+    train, validation = rows.where("flight_num % 4 > 0"), rows.where("flight_num % 4 = 0")
+    params = {"max_depth": 3, "step_size": 0.1, "feature_fraction": 1.0}
+    start, whole = (operators.booster(params, n).fit(train) for n in (3, 6))
+    shared_dir(train.sparkSession)
+    more = operators.ContinuedBoosting(start, train, validation, params, 42)
+    losses = [more.next_round() for _ in range(3)]
+    assert losses == pytest.approx(list(whole.evaluateEachIteration(validation))[3:], rel=1e-9)
+    assert probabilities(operators.ensemble(start, more.forests, 6, 0.1), rows) == pytest.approx(probabilities(whole, rows), rel=1e-9)
+
+
+def test_patience_outlasts_the_first_fit(additive_rows):
+    rows = operators.with_label_and_weight(additive_rows, 0.3)
+    params = {"max_depth": 2, "step_size": 0.05, "feature_fraction": 1.0}
+    model, fitted, best = operators.fit_with_patience(rows.where("flight_num % 4 > 0"), rows.where("flight_num % 4 = 0"), params, 30, 2)
+    assert model.getNumTrees == best and fitted == 30 >= best > 25
+
+
+def test_search_fits_equal_distributed_ones(spark):
+    """Both boosters on made-up rows with few distinct numbers, a category and a missing one."""
+    rows = spark.range(0, 2000, numPartitions=1).select(
+        F.col("id").alias("flight_num"), F.floor(F.rand(1) * 20).alias("a"), F.floor(F.rand(2) * 9).alias("b"),
+        F.when(F.rand(3) < 0.9, F.floor(F.rand(4) * 3)).cast("int").alias("c"), F.rand(5).alias("noise"))
+    late = F.col("a") + 3 * F.col("b") * F.coalesce(F.col("c"), F.lit(1)) + 9 * F.col("noise") > 30
+    rows = operators.with_label_and_weight(rows.withColumn("delayed", late.cast("int")), 0.4)
+    ones = [F.coalesce(F.col("c") == i, F.lit(False)).cast("double").alias(f"c{i}") for i in range(3)]
+    vectors = VectorAssembler(inputCols=["a", "b", "c0", "c1", "c2"], outputCol="features").transform(rows.select("*", *ones)).cache()
+    params = {"max_depth": 4, "step_size": 0.2, "min_rows_per_node": 7, "feature_fraction": 1.0}
+    held_out = F.col("flight_num") % 5 == 0
+    table = rows.select("a", "b", F.coalesce("c", F.lit(-1)).alias("c"), "label", "weight", (F.col("flight_num") % 5).alias("fold"),
+                        F.lit(False).alias("stopping")).toArrow()
+    auc, rounds = boosting.cross_validated_fit(boosting.binned_rows(table, ["a", "b"], ["c"]), params, 0, 12, 12, 1)
+    assert rounds == 12
+    fitted = operators.booster(params, 12).fit(vectors.where(~held_out))
+    assert auc == pytest.approx(operators.auc_of(operators.positive_probability(fitted.transform(vectors.where(held_out)))), abs=1e-9)
+
+
 def test_train_save_load_and_score(spark, small_dir):
     base = work_path(spark, f"delay-model-{uuid.uuid4().hex[:8]}")
     report = model_jobs.train_delay_classifier(spark, small_dir, draws=2, folds=2,
