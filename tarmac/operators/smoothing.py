@@ -8,9 +8,9 @@ All data-sized work runs in Spark and ends in small, bounded tables:
 * the density is a join of per-group distinct values with a 512-point grid
   (bounded by distinct values x 512, independent of row count);
 * the additive models reduce any input to at most 2 x 2 x 7 x 24 cells of
-  (count, sum, sum of squares), fit MLlib's ``GeneralizedLinearRegression``
-  on those weighted cells, and take standard errors of the smooth effects
-  from the cells' ``X'WX``.
+  (count, sum, sum of squares) and solve for a few coefficients on those cells.
+  Their smooth terms are P-splines: B-splines whose neighbouring coefficients
+  are drawn together as strongly as the data make likely.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +26,11 @@ SQRT_2PI = math.sqrt(2.0 * math.pi)
 DENSITY_POINTS = 512
 BANDWIDTH_BINS = 1000
 
+# Strengths of the penalty on a smooth that are compared, for each unit of data weight, and what a slope costs
+# beside a bend, so that the strongest penalty leaves a constant.
+STRENGTHS = [10.0 ** (power / 2) for power in range(-14, 9)]
+SLOPE_SHARE = 0.05
+
 
 # ----------------------------------------------------------------- bandwidth
 
@@ -211,66 +214,129 @@ def _normal_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0)) if math.isfinite(z) else float("nan")
 
 
-def fit_additive(rows: DataFrame, family: str, response: Column, smooths: tuple[Smooth, Smooth] | None = None):
+class Cells:
+    """An additive model's data: one row of the design for each cell, with its count, sum and sum of squares."""
+
+    def __init__(self, family: str, design: np.ndarray, n: np.ndarray, total: np.ndarray, squares: np.ndarray):
+        self.family, self.design, self.n, self.total, self.squares = family, design, n, total, squares
+
+    def part(self, rows: np.ndarray) -> Cells:
+        return Cells(self.family, self.design[rows], self.n[rows], self.total[rows], self.squares[rows])
+
+    def means(self, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Fitted mean of each cell, and the weight of its rows in the normal equations."""
+        eta = self.design @ beta
+        if self.family != "binomial":
+            return eta, self.n
+        mu = np.clip(1 / (1 + np.exp(-np.clip(eta, -30, 30))), 1e-12, 1 - 1e-12)
+        return mu, self.n * mu * (1 - mu)
+
+    def solve(self, penalty: np.ndarray) -> np.ndarray:
+        """The coefficients with the least penalised deviance, by Newton's method."""
+        beta = np.zeros(self.design.shape[1])
+        for _ in range(50):
+            mu, weight = self.means(beta)
+            slope = self.design.T @ (self.total - self.n * mu) - penalty @ beta
+            step = np.linalg.lstsq(self.design.T @ (self.design * weight[:, None]) + penalty, slope, rcond=None)[0]
+            beta = beta + step
+            if np.abs(step).max() <= 1e-10 * (1 + np.abs(beta).max()):
+                break
+        return beta
+
+    def deviance(self, beta: np.ndarray) -> float:
+        """Squared error of the rows, or their negative log-likelihood."""
+        mu, _ = self.means(beta)
+        if self.family == "binomial":
+            return float(-(self.total * np.log(mu) + (self.n - self.total) * np.log1p(-mu)).sum())
+        return float((self.squares - 2 * mu * self.total + self.n * mu * mu).sum())
+
+
+def penalty_matrix(smooths: tuple[Smooth, Smooth], strengths: list[float]) -> np.ndarray:
+    """Squared bends and slopes of each smooth's coefficients, times its strength."""
+    first = 3
+    size = first + sum(len(smooth.columns) for smooth in smooths)
+    penalty = np.zeros((size, size))
+    for smooth, strength in zip(smooths, strengths, strict=True):
+        own = len(smooth.columns)
+        slopes, bends = (np.diff(np.eye(own + 1), n=order, axis=0)[:, :own] for order in (1, 2))  # the left-out last one is 0
+        penalty[first:first + own, first:first + own] = strength * (bends.T @ bends + SLOPE_SHARE * slopes.T @ slopes)
+        first += own
+    return penalty
+
+
+def choose_strengths(cells: Cells, smooths: tuple[Smooth, Smooth]) -> list[float]:
+    """The penalty strengths with the highest restricted marginal likelihood, improved in turn until none changes.
+
+    The likelihood is that of the data with all smooth effects averaged out, so
+    it weighs how well a smooth fits against how many shapes it could have had.
+    """
+    n = max(float(cells.n.sum()), 1.0)
+
+    def unlikely(strengths: list[float]) -> float:
+        penalty = penalty_matrix(smooths, strengths)
+        beta = cells.solve(penalty)
+        _, weight = cells.means(beta)
+        spread = np.linalg.eigvalsh(cells.design.T @ (cells.design * weight[:, None]) + penalty)
+        volume = (np.log(np.maximum(spread, 1e-9)).sum() - sum(len(s.columns) * math.log(x) for s, x in zip(smooths, strengths, strict=True))) / 2
+        if cells.family == "binomial":
+            return cells.deviance(beta) + beta @ penalty @ beta / 2 + volume
+        free = max(n - 3, 1.0)
+        return free / 2 * math.log(max(cells.deviance(beta) + beta @ penalty @ beta, 1e-300) / free) + volume
+
+    chosen, seen = [n * STRENGTHS[-1]] * len(smooths), []
+    while chosen not in seen:
+        seen.append(list(chosen))
+        for i in range(len(smooths)):
+            chosen[i] = min((n * strength for strength in reversed(STRENGTHS)), key=lambda strength: unlikely([*chosen[:i], strength, *chosen[i + 1:]]))
+    return chosen
+
+
+def fit_additive(rows: DataFrame, family: str, response: Column, smooths: tuple[Smooth, Smooth] | None = None,
+                 penalised: bool = False):
     """Fit ``response ~ arrival + cargo + s(weekday) + s(hour)`` on aggregated cells.
 
     ``rows`` has boolean ``arrival`` and ``cargo`` and integer ``weekday``
     and ``hour``. Spark reduces the rows to at most 2 x 2 x 7 x 24 cells of
-    count, sum and sum of squares; MLlib's GLM is fitted on those cells with
-    the counts as weights (exact for both families), and the coefficient
-    covariance comes from the cells' ``X'WX``. Returns a dict with the
-    parametric term table, coefficients, covariance, smooths and fit statistics.
+    count, sum and sum of squares, on which the fit is exact for both families.
+    With ``penalised`` the smooths are kept from following noise: their bends cost
+    as much as the marginal likelihood favours. Returns a dict with
+    the parametric term table, coefficients, covariance, smooths and fit statistics.
     """
     smooths = smooths or default_smooths()
     cells = (rows.groupBy(F.col("arrival").cast("double").alias("arrival"),
                           F.col("cargo").cast("double").alias("cargo"), "weekday", "hour")
                  .agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(response).alias("sy"),
                       F.sum(response * response).alias("syy"))
-                 .toPandas())
+                 .toPandas().sort_values(["arrival", "cargo", "weekday", "hour"]))
     wd, hr = smooths
     wd.center(cells.groupby("weekday")["n"].sum().to_dict())
     hr.center(cells.groupby("hour")["n"].sum().to_dict())
-    feature_cols = ["arrival", "cargo"] + wd.columns + hr.columns
     basis_w = np.array([wd.rows(int(v)) for v in cells["weekday"]])
     basis_h = np.array([hr.rows(int(v)) for v in cells["hour"]])
-    x_feat = np.column_stack([cells["arrival"].to_numpy(float), cells["cargo"].to_numpy(float), basis_w, basis_h])
-    n_c = cells["n"].to_numpy(float)
-    sy, syy = cells["sy"].to_numpy(float), cells["syy"].to_numpy(float)
-    spark = rows.sparkSession
-    design = spark.createDataFrame(
-        [(Vectors.dense(x_feat[i]), float(sy[i] / n_c[i]), float(n_c[i])) for i in range(len(cells))],
-        ["features", "ybar", "n"])
-    glr = GeneralizedLinearRegression(family=family, link="logit" if family == "binomial" else "identity",
-                                      labelCol="ybar", weightCol="n", featuresCol="features",
-                                      maxIter=50, regParam=0.0)
-    fitted = glr.fit(design)
-    beta = np.concatenate([[fitted.intercept], fitted.coefficients.toArray()])
-    x = np.column_stack([np.ones(len(cells)), x_feat])
-    eta = x @ beta
-    if family == "binomial":
-        mu = 1 / (1 + np.exp(-eta))
-        w = n_c * mu * (1 - mu)
-        dispersion = 1.0
-    else:
-        mu = eta
-        w = n_c
-    cov_unscaled = np.linalg.pinv(x.T @ (x * w[:, None]))
+    x = np.column_stack([np.ones(len(cells)), cells["arrival"].to_numpy(float), cells["cargo"].to_numpy(float), basis_w, basis_h])
+    n_c, sy, syy = (cells[name].to_numpy(float) for name in ["n", "sy", "syy"])
+    data = Cells(family, x, n_c, sy, syy)
     n_total = float(n_c.sum())
-    p = x.shape[1]
-    stats = {"n": n_total, "p": p}
+    strengths = choose_strengths(data, smooths) if penalised else [0.0] * len(smooths)
+    penalty = penalty_matrix(smooths, strengths)
+    beta = data.solve(penalty)
+    _, weight = data.means(beta)
+    information = x.T @ (x * weight[:, None])
+    cov = np.linalg.pinv(information + penalty)
+    p = float(np.trace(cov @ information))  # parameters in effect
+    stats = {"n": n_total, "p": p, "strengths": strengths}
     if family != "binomial":
-        rss = float(np.sum(syy - 2 * mu * sy + n_c * mu * mu))
+        rss = data.deviance(beta)
         tss = float(np.sum(syy) - np.sum(sy) ** 2 / n_total)
         dispersion = rss / max(n_total - p, 1.0)
-        stats["adj_r2"] = 1 - (rss / max(n_total - p, 1.0)) / (tss / max(n_total - 1, 1.0))
-    cov = cov_unscaled * dispersion
+        stats["adj_r2"] = 1 - dispersion / (tss / max(n_total - 1, 1.0))
+        cov = cov * dispersion
     se = np.sqrt(np.maximum(np.diag(cov), 0.0))
     terms = []
     for i, term in enumerate(["intercept", "arrival", "cargo"]):
         z = beta[i] / se[i] if se[i] > 0 else float("nan")
         terms.append((term, float(beta[i]), float(se[i]), _normal_p(z)))
-    return {"terms": terms, "beta": beta, "cov": cov, "smooths": smooths, "stats": stats,
-            "feature_cols": feature_cols}
+    return {"terms": terms, "beta": beta, "cov": cov, "smooths": smooths, "stats": stats}
 
 
 def smooth_effects(fit: dict, model: str) -> list[tuple]:
