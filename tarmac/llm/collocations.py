@@ -37,7 +37,7 @@ INSIDE_PERCENT = 100
 GROUP_SUFFIXES = 2_000_000
 #: Hash classes of prefixes for each group, so that groups can be filled evenly.
 CLASSES_PER_GROUP = 16
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
