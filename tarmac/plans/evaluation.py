@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import evaluation as ev
+from tarmac.operators import monitoring as mon
 from tarmac.plans.common import current_history
+from tarmac.plans.features import AS_OF
 from tarmac.plans.history import UPSERT_MOVEMENT_HISTORY_SQL as _CURRENT_SQL
 from tarmac.session import lasting_path, prepare_session
 from tarmac.sources.schemas import FORECAST_LOG
@@ -94,6 +98,21 @@ def monitor_prediction_quality(spark: SparkSession, data_dir: str, f1_floor: flo
     return ev.monitor_prediction_quality(_log(spark, data_dir), current_history(spark, data_dir), f1_floor)
 
 
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether newer model versions rank the same departures better than older ones, or only by chance."""
+    return mon.compare_model_versions(_log(spark, data_dir), current_history(spark, data_dir))
+
+
+def calibrate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest run's scores as chances of leaving late."""
+    return mon.calibrate_forecast(_log(spark, data_dir), current_history(spark, data_dir))
+
+
+def prediction_shift_alarms(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per hub and day, how far forecast errors have drifted from what was usual, and alarms."""
+    return mon.prediction_shift_alarms(_outcomes(spark, data_dir), as_of)
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered under their names.
 
 _LOG_COLS = ", ".join(LOG_COLUMNS)
