@@ -157,12 +157,13 @@ def surest(views: DataFrame, models: dict[str, LinearView], known: set) -> list:
             if not batch.num_rows:
                 continue
             ids = batch.column("doc_id").to_pylist()
+            new = np.array([i for i, doc_id in enumerate(ids) if doc_id not in known], int)
             for name in VIEWS:
                 odds = models[name].log_odds(matrix(batch.column(name)))
                 for y in (0, 1):
                     sure = odds if y else -odds
                     own = [(float(sure[i]), ids[i], *(batch.column(v)[i].as_py() for v in VIEWS))
-                           for i in np.argsort(-sure, kind="stable")[:HANDED_OVER] if sure[i] >= limit and ids[i] not in known]
+                           for i in new[np.argsort(-sure[new], kind="stable")[:HANDED_OVER]] if sure[i] >= limit]
                     best[name, y] = sorted(best[name, y] + own, key=lambda row: (-row[0], row[1]))[:HANDED_OVER]
         rows = [(name, y, *row) for (name, y), own in best.items() for row in own]
         yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], schema=pa.schema(

@@ -117,23 +117,27 @@ def pattern_tags(text: str, words: list[re.Match]) -> list[int]:
 
 
 def training_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word windows around each marked secret, and one from each document without any."""
+    """Word windows around each marked secret of any document, and one from each ``sampled`` document without any."""
     width = 2 * CONTEXT + 1
     for batch in text_slices(batches):
         texts = [text or "" for text in batch.column("text").to_pylist()]
-        words, counts = word_features([text.encode() for text in texts])
-        features, tags, marked = [], [], []
-        for text, first, n in zip(texts, (np.cumsum(counts) - counts).tolist(), counts.tolist(), strict=True):
+        used = [i for i, sampled in enumerate(batch.column("sampled").to_pylist()) if sampled or pattern_spans(texts[i])]
+        words, counts = word_features([texts[i].encode() for i in used])
+        rows, starts, features, tags, marked = [], [], [], [], []
+        for i, first, n in zip(used, (np.cumsum(counts) - counts).tolist(), counts.tolist(), strict=True):
             if n < width:
                 continue
-            own = pattern_tags(text, list(WORD.finditer(text))) if pattern_spans(text) else [OUTSIDE] * n
+            own = pattern_tags(texts[i], list(WORD.finditer(texts[i]))) if pattern_spans(texts[i]) else [OUTSIDE] * n
             for centre in [i for i, tag in enumerate(own) if tag == BEGIN] or [n // 2]:
                 start = min(max(centre - CONTEXT, 0), n - width)
+                rows.append(i)
+                starts.append(start)
                 features.append(words[first + start:first + start + width].ravel())
                 tags.append(own[start:start + width])
                 marked.append(any(own))
-        yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.int32())), pa.array(tags, pa.list_(pa.int32())), pa.array(marked, pa.bool_())],
-                                         ["features", "tags", "marked"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(rows, pa.int32())), pa.array(starts, pa.int32()), pa.array(features, pa.list_(pa.int32())),
+             pa.array(tags, pa.list_(pa.int32())), pa.array(marked, pa.bool_())], ["doc_id", "start", "features", "tags", "marked"])
 
 
 @dataclass(frozen=True)
@@ -246,15 +250,19 @@ def tagged_spans(text: str, secrets: list[tuple[int, int]], taken: list[Span]) -
 
 
 def train_tagger(docs: DataFrame) -> TagModel | None:
-    """Fit the random field on at most ``EXAMPLES`` word windows from about ``SAMPLE_DOCUMENTS`` documents.
+    """Fit the random field on at most ``EXAMPLES`` word windows, half of them with secrets that the patterns mark.
 
-    None if the patterns mark nothing there.
+    Those are drawn from all documents, the others from about
+    ``SAMPLE_DOCUMENTS``; hashes of the ids choose them, so the same documents
+    give the same model. None if the patterns mark nothing.
     """
     total = max(docs.count(), 1)
-    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(total)) < SAMPLE_DOCUMENTS
-    examples = docs.where(part).select(F.col("text").cast("string")).mapInArrow(
-        training_examples, "features array<int>, tags array<int>, marked boolean")
-    rows = [row for marked in (True, False) for row in examples.where(F.col("marked") == marked).limit(EXAMPLES // 2).collect()]
+    sampled = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(total)) < SAMPLE_DOCUMENTS, F.lit(True))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    examples = docs.select("doc_id", F.col("text").cast("string"), sampled.alias("sampled")).mapInArrow(
+        training_examples, f"doc_id {kind}, start int, features array<int>, tags array<int>, marked boolean")
+    chosen = [F.xxhash64("doc_id", "start", F.lit(2)), "doc_id", "start", "features"]
+    rows = [row for marked in (True, False) for row in examples.where(F.col("marked") == marked).orderBy(*chosen).limit(EXAMPLES // 2).collect()]
     if not any(row["marked"] for row in rows):
         return None
     width = 2 * CONTEXT + 1

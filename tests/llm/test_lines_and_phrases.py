@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 
 from tarmac.llm.collocations import group_prefixes, mine_collocations
-from tarmac.llm.line_dedup import drop_common_lines
+from tarmac.llm.line_dedup import COMMON_LINES_SQL, common_lines, drop_common_lines
 
 from .conftest import SCHEMA, prose
 
@@ -92,3 +94,12 @@ def test_groups_hold_their_budget():
     groups = group_prefixes(sizes, 20)
     assert groups[0].tolist() == [0, -1, 0, 0]
     assert groups[1, 0] == groups[1, 2] == -1 and (groups[2] > groups[1].max()).all()
+
+
+def test_line_digests_equal_sql(spark):
+    """The digests of whole tables, one of them with nulls and repeated rows."""
+    for name in ("sf0.001", "odd"):
+        folder = f"{os.environ['TEST_DATA_DIR']}/{name}"
+        documents = f"read_parquet('{folder}/documents.parquet')"
+        expected = duckdb.connect().execute(f"WITH documents AS (FROM {documents}) FROM ({COMMON_LINES_SQL})").fetchall()
+        assert Counter(map(tuple, common_lines(spark, folder).collect())) == Counter(expected)

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from tarmac.llm import secret_scan
 from tarmac.llm.secret_scan import find_secrets, pattern_spans, tag_secrets, train_tagger, viterbi
 
 from .conftest import SCHEMA, prose
@@ -32,6 +33,15 @@ def test_viterbi_finds_the_best_tags():
         assert value(viterbi(scores, move)) == max(map(value, itertools.product(range(3), repeat=4)))
 
 
+def test_the_same_documents_train_the_same_tagger(spark, monkeypatch):
+    """One marked secret among many documents is enough, wherever it lies and however the rows are dealt."""
+    monkeypatch.setattr(secret_scan, "SAMPLE_DOCUMENTS", 5)
+    monkeypatch.setattr(secret_scan, "EXAMPLES", 6)
+    rows = [(i, f'{prose(i, 30)} {"token = " + key(i, "0123456789abcdef", 40) if i == 77 else ""} {prose(i + 1, 30)}', "en", "web", 1) for i in range(200)]
+    models = [train_tagger(spark.createDataFrame(order, SCHEMA).repartition(n)) for order, n in ((rows, 2), (rows[::-1], 7))]
+    assert np.array_equal(models[0].emission, models[1].emission) and np.array_equal(models[0].transition, models[1].transition)
+
+
 def test_tagger_finds_secrets_of_another_form(spark, odd_docs, no_docs):
     rows = [(i, f'{prose(i, 40)} token = "{key(i, "0123456789abcdef", 40)}" {prose(i + 1, 40)}' if i % 3 == 0 else prose(i, 80), "en", "web", 1)
             for i in range(300)]

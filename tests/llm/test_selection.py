@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from tarmac.llm import quality_classifier
 from tarmac.llm.mixing import draw_mixture, draw_probabilities, token_counts
 from tarmac.llm.quality_classifier import classify_quality
 from tarmac.llm.quality_rules import STATISTICS, drop_low_quality, group_pools, judge_quality
@@ -126,3 +127,13 @@ def test_null_ids(spark):
     assert judge_quality(docs).count() == 4
     assert sorted(row["slot"] for row in assign_shards(docs, 1).collect()) == [0, 1, 2, 3]
     assert draw_probabilities(token_counts(docs)).where(F.col("drawn").isNull()).count() == 0
+
+
+def test_known_documents_leave_their_places_to_others(spark, monkeypatch):
+    """The surest verdicts handed over are those of documents that no view knows yet."""
+    monkeypatch.setattr(quality_classifier, "HANDED_OVER", 3)
+    views = spark.createDataFrame([(i, [float(i)], [0.0]) for i in range(20)], "doc_id long, words array<float>, page array<float>").coalesce(1)
+    steep = quality_classifier.LinearView(np.zeros(1), np.ones(1), np.array([1.0, 0.0]))
+    flat = quality_classifier.LinearView(np.zeros(1), np.ones(1), np.zeros(2))
+    handed = quality_classifier.surest(views, {"words": steep, "page": flat}, {19, 18, 17, 15})
+    assert [row["doc_id"] for row in handed] == [16, 14, 13]
