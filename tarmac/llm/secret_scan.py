@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.storage import stored
 from tarmac.llm.texts import Words, text_slices
 from tarmac.sources.tables import table_path
 
@@ -123,21 +124,18 @@ def training_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         texts = [text or "" for text in batch.column("text").to_pylist()]
         used = [i for i, sampled in enumerate(batch.column("sampled").to_pylist()) if sampled or pattern_spans(texts[i])]
         words, counts = word_features([texts[i].encode() for i in used])
-        rows, starts, features, tags, marked = [], [], [], [], []
+        features, tags, marked = [], [], []
         for i, first, n in zip(used, (np.cumsum(counts) - counts).tolist(), counts.tolist(), strict=True):
             if n < width:
                 continue
             own = pattern_tags(texts[i], list(WORD.finditer(texts[i]))) if pattern_spans(texts[i]) else [OUTSIDE] * n
             for centre in [i for i, tag in enumerate(own) if tag == BEGIN] or [n // 2]:
                 start = min(max(centre - CONTEXT, 0), n - width)
-                rows.append(i)
-                starts.append(start)
                 features.append(words[first + start:first + start + width].ravel())
                 tags.append(own[start:start + width])
                 marked.append(any(own))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(rows, pa.int32())), pa.array(starts, pa.int32()), pa.array(features, pa.list_(pa.int32())),
-             pa.array(tags, pa.list_(pa.int32())), pa.array(marked, pa.bool_())], ["doc_id", "start", "features", "tags", "marked"])
+        yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.int32())), pa.array(tags, pa.list_(pa.int32())), pa.array(marked, pa.bool_())],
+                                         ["features", "tags", "marked"])
 
 
 @dataclass(frozen=True)
@@ -253,16 +251,18 @@ def train_tagger(docs: DataFrame) -> TagModel | None:
     """Fit the random field on at most ``EXAMPLES`` word windows, half of them with secrets that the patterns mark.
 
     Those are drawn from all documents, the others from about
-    ``SAMPLE_DOCUMENTS``; hashes of the ids choose them, so the same documents
-    give the same model. None if the patterns mark nothing.
+    ``SAMPLE_DOCUMENTS``. Those with the smallest hashes are used, equal ones once,
+    so the same documents give the same model. None if the patterns mark nothing.
     """
     total = max(docs.count(), 1)
     sampled = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(total)) < SAMPLE_DOCUMENTS, F.lit(True))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    examples = docs.select("doc_id", F.col("text").cast("string"), sampled.alias("sampled")).mapInArrow(
-        training_examples, f"doc_id {kind}, start int, features array<int>, tags array<int>, marked boolean")
-    chosen = [F.xxhash64("doc_id", "start", F.lit(2)), "doc_id", "start", "features"]
-    rows = [row for marked in (True, False) for row in examples.where(F.col("marked") == marked).orderBy(*chosen).limit(EXAMPLES // 2).collect()]
+    examples = docs.select(F.col("text").cast("string"), sampled.alias("sampled")).mapInArrow(
+        training_examples, "features array<int>, tags array<int>, marked boolean")
+    examples = stored(examples.withColumn("place", F.xxhash64("features", "tags")).distinct(), "secret_examples")
+    rows = []
+    for own in (examples.where("marked"), examples.where("NOT marked")):
+        last = own.select("place").orderBy("place").limit(EXAMPLES // 2).agg(F.max("place")).first()[0]
+        rows += own.where(F.col("place") <= F.lit(last)).orderBy("place", "features").collect()
     if not any(row["marked"] for row in rows):
         return None
     width = 2 * CONTEXT + 1
