@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import evaluation as ev
 from tarmac.operators import monitoring as mon
-from tarmac.plans.common import current_history
+from tarmac.operators import scenarios
+from tarmac.plans.common import cleaned_history, current_history
 from tarmac.plans.features import AS_OF
+from tarmac.plans.history import CLEAN_MOVEMENT_HISTORY_SQL as _CLEAN_SQL
 from tarmac.plans.history import UPSERT_MOVEMENT_HISTORY_SQL as _CURRENT_SQL
 from tarmac.session import lasting_path, prepare_session
 from tarmac.sources.schemas import FORECAST_LOG
@@ -113,6 +115,11 @@ def prediction_shift_alarms(spark: SparkSession, data_dir: str, as_of: dt.date =
     return mon.prediction_shift_alarms(_outcomes(spark, data_dir), as_of)
 
 
+def weigh_inbound_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One score for each departure of the latest run, assumed inbound delays weighed by how usual they are."""
+    return scenarios.weigh_inbound_scenarios(_log(spark, data_dir), cleaned_history(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered under their names.
 
 _LOG_COLS = ", ".join(LOG_COLUMNS)
@@ -299,3 +306,36 @@ SELECT model_version, CAST(least(floor(score * 10), 9) AS INT) AS band, count(*)
        avg(score) AS mean_score, avg(CAST(late AS DOUBLE)) AS late_share
 FROM ({_PAIRED}) x GROUP BY ALL
 """
+
+WEIGH_INBOUND_SCENARIOS_SQL = f"""
+WITH run AS (SELECT * FROM {_DL} d WHERE run_date = (SELECT max(run_date) FROM forecast_log)),
+dep AS (
+  SELECT hub, flight_num, scheduled_departure, avg(prediction_prob) AS plain_score,
+         coalesce(bool_or(prediction_type = 'Tentative' AND arrival_delay IS NOT NULL), false) AS tentative
+  FROM run GROUP BY ALL
+),
+scen AS (
+  SELECT hub, flight_num, scheduled_departure, arrival_delay AS assumed, avg(prediction_prob) AS score
+  FROM run WHERE prediction_type = 'Tentative' AND arrival_delay IS NOT NULL GROUP BY ALL
+),
+past AS (
+  SELECT substring(flight_num, 1, 2) AS code, (epoch_us(actual) - epoch_us(scheduled)) / 60000000.0 AS delay, count(*) AS n
+  FROM ({_CLEAN_SQL}) h
+  WHERE arrival AND actual IS NOT NULL AND flight_date < (SELECT max(run_date) FROM forecast_log) GROUP BY ALL
+),
+used AS (
+  SELECT d.hub, d.flight_num, d.scheduled_departure, p.delay, p.n FROM dep d JOIN past p
+    ON p.code = substring(d.flight_num, 1, 2) OR substring(d.flight_num, 1, 2) NOT IN (SELECT code FROM past WHERE code IS NOT NULL)
+  WHERE d.tentative
+),
+placed AS (
+  SELECT u.hub, u.flight_num, u.scheduled_departure, u.delay, any_value(u.n) AS n,
+         arg_min(s.score, (abs(u.delay - s.assumed), s.assumed)) AS score
+  FROM (SELECT hub, flight_num, scheduled_departure, delay, sum(n) AS n FROM used GROUP BY ALL) u
+  JOIN scen s USING (hub, flight_num, scheduled_departure) GROUP BY ALL
+),
+weighed AS (SELECT hub, flight_num, scheduled_departure, sum(n * score) / sum(n) AS score FROM placed GROUP BY ALL)
+SELECT d.hub, d.flight_num, d.scheduled_departure, d.tentative, d.plain_score,
+       coalesce(w.score, d.plain_score) AS weighted_score
+FROM dep d LEFT JOIN weighed w USING (hub, flight_num, scheduled_departure)
+"""

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.legs import leg_destination, leg_origin, operating_leg
 from tarmac.functions.status import actual_time, clean_status
-from tarmac.functions.timecols import clock_time_on, iso_day
+from tarmac.functions.timecols import clock_time_on, iso_day, minutes_between
 from tarmac.sources.schemas import FEED_PAGES, FLIGHT_COLUMNS
 from tarmac.sources.sinks import write_partitions
 
 REQUEST_KEY = ["hub", "request_date", "arrival_param", "cargo_param"]
 RECORD_FIELDS = ["time", "status", "flight", "origin", "destination"]
+LATE_MINUTES = 15
 
 
 def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
@@ -97,13 +98,14 @@ def drop_adjacent_repeats(sorted_col: str) -> F.Column:
     return F.transform(kept, lambda x: x["e"])
 
 
-def typed_flights(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def typed_flights(responses: DataFrame, carry: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed flights of the given responses, identical records of one response once.
 
     Records of a response are flattened together with their block's day and
     flags, de-duplicated inside the row (sorted, adjacent repeats dropped)
     and only then exploded, so removing repeats needs no shuffle. ``carry`` names response
-    columns (such as ``fetched_at``) to keep on every record.
+    columns (such as ``fetched_at``) to keep on every record, ``keep`` fields of
+    the record itself (such as ``flight``, its list of codeshares).
     """
     items = F.flatten(F.transform(
         F.filter("body", lambda b: b["list"].isNotNull()),
@@ -125,7 +127,7 @@ def typed_flights(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
         leg_origin("arrival", "origin", "hub").alias("origin"),
         leg_destination("arrival", "destination", "hub").alias("destination"),
         "arrival", "cargo",
-        *carry,
+        *carry, *keep,
     )
 
 
@@ -202,6 +204,31 @@ def feed_freshness(pages: DataFrame) -> DataFrame:
                             F.max(hours).alias("max_hours_to_winner")))
 
 
+def codeshare_partners(pages: DataFrame) -> DataFrame:
+    """Which carriers sell seats on whose flights at each hub, and how often those run late.
+
+    Every flight entry of a record but the operating leg is a codeshare. A
+    movement counts once for each carrier that sells it; entries without a
+    carrier, and those of the operating carrier itself, don't count. Movements
+    are summed per remote airport before the routes are counted.
+    """
+    flights = typed_flights(latest_good_responses(pages), keep=("flight",)).where(F.col("arrival").isNotNull())
+    sellers = F.array_distinct(F.transform("flight", lambda leg: leg["airline"]))
+    delay = minutes_between("actual", "scheduled")
+    sold = flights.select(
+        "hub", F.col("airline").alias("operating"), F.explode(sellers).alias("selling"),
+        F.when(F.col("arrival"), F.col("origin")).otherwise(F.col("destination")).alias("remote"), delay.alias("delay"),
+    ).where(F.col("selling") != F.col("operating"))
+    pair = ["hub", "operating", "selling"]
+    by_route = sold.groupBy(*pair, "remote").agg(
+        F.count(F.lit(1)).alias("flights"), F.count("delay").alias("known"), F.count_if(F.col("delay") >= LATE_MINUTES).alias("late"))
+    return (by_route.groupBy(*pair)
+                    .agg(F.sum("flights").alias("flights"), F.count("remote").alias("routes"),
+                         F.sum("known").alias("known"), F.sum("late").alias("late"))
+                    .select(*pair, "flights", "routes", "known",
+                            F.when(F.col("known") > 0, F.col("late") / F.col("known")).alias("late_share")))
+
+
 def batch_coverage(flights: DataFrame) -> DataFrame:
     """Rows, earliest actual time and latest scheduled time per hub and direction."""
     return (flights.groupBy("hub", "arrival")
@@ -290,6 +317,21 @@ SELECT hub, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS flight_date,
 FROM rec
 """
 
+CODESHARE_PARTNERS_SQL = f"""
+WITH f AS (
+  SELECT row_number() OVER () AS id, *, (epoch_us(actual) - epoch_us(scheduled)) / 60000000.0 AS delay
+  FROM ({INGEST_FEED_RESPONSES_SQL.replace("fetched_at AS loaded_at", "flight")}) r WHERE arrival IS NOT NULL
+),
+sold AS (
+  SELECT DISTINCT id, hub, airline AS operating, leg.leg.airline AS selling,
+         CASE WHEN arrival THEN origin ELSE destination END AS remote, delay
+  FROM f, LATERAL (SELECT unnest(f.flight) AS leg) leg WHERE leg.leg.airline <> f.airline
+)
+SELECT hub, operating, selling, count(*) AS flights, count(DISTINCT remote) AS routes, count(delay) AS known,
+       count(*) FILTER (WHERE delay >= {LATE_MINUTES}) / nullif(count(delay), 0) AS late_share
+FROM sold GROUP BY ALL
+"""
+
 INGESTED_FLIGHTS_SQL = f"""
 SELECT hub, flight_date, scheduled, actual, status, flight_num, airline, origin, destination,
        arrival, cargo
