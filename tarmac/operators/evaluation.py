@@ -218,6 +218,11 @@ def overall_auc(outcomes: DataFrame) -> DataFrame:
     return _auc_by_group(outcomes.select(F.lit("all").alias("_g"), "score", "late"))
 
 
+def auc_by(outcomes: DataFrame, group: str) -> DataFrame:
+    """Area under the ROC curve per ``group``, without the overall one."""
+    return _auc_by_group(outcomes.select(F.col(group).alias("_g"), "score", "late")).withColumnRenamed("model_version", group)
+
+
 def _auc_by_group(both: DataFrame) -> DataFrame:
     cum = cumulative_from_top(score_counts(both, ["_g"]), ["_g"], "score", ["pos", "neg"])
     totals = both.groupBy("_g").agg(F.count_if(F.col("late") == 1).alias("positives"),

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tarmac.operators import evaluation as ev
 from tarmac.operators import features as feat
 from tarmac.operators import model as mdl
+from tarmac.operators.importance import permutation_importance
 from tarmac.operators.profile import trim_arrival_delay
 from tarmac.plans.common import current_history, materialize, stored_feed_flights, stored_training_table
 from tarmac.plans.features import AS_OF, build_training_table
@@ -115,6 +116,23 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42, max_
     return spark.createDataFrame([(fitted, best, v_auc, t_auc)], schema)
 
 
+def explain_delay_model(spark: SparkSession, data_dir: str, seed: int = 42, repeats: int = 5,
+                        max_rounds: int = mdl.MAX_ROUNDS, patience: int = mdl.PATIENCE) -> DataFrame:
+    """Which features the boosted trees rely on: the test AUC lost when a feature's values are shuffled.
+
+    Answers whether departures run late mostly because their inbound flights
+    did. Carrier code and destination are shuffled as a whole, before encoding.
+    """
+    split_rows = prepared_training(spark, data_dir, seed)
+    params = mdl.START_PARAMS
+    features, model, scored, _, _ = _fit_model(split_rows, params, params["positive_weight"], max_rounds, patience, seed)
+    scored.unpersist()
+    return permutation_importance(
+        split_rows.where(F.col("split") == "test"), MODEL_INPUTS, "delayed",
+        lambda rows: mdl.positive_probability(model.transform(features.transform(rows))),
+        lambda rows, name: materialize(spark, rows, name, data_dir), repeats, seed)
+
+
 SEARCH_SCHEMA = T.StructType([
     T.StructField("draw", T.IntegerType()), T.StructField("max_depth", T.IntegerType()),
     T.StructField("step_size", T.DoubleType()), T.StructField("min_rows_per_node", T.IntegerType()),
@@ -315,8 +333,7 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, f1_floor: float = 0.5,
         "drift boolean, departures bigint, late bigint, current_f1 double, current_auc double, candidate_auc double, replaced boolean")
 
 
-def _upcoming_features(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
-    flights = stored_feed_flights(spark, data_dir)
+def _upcoming_features(spark: SparkSession, data_dir: str, as_of: dt.date, flights: DataFrame) -> DataFrame:
     window = feat.upcoming_window(flights, as_of)
     scenarios = feat.expand_scenarios(feat.previous_flight(window))
     return feat.departure_features(scenarios, feat.route_options(window), read_carriers(spark, data_dir))
@@ -324,9 +341,11 @@ def _upcoming_features(spark: SparkSession, data_dir: str, as_of: dt.date) -> Da
 
 def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                               bundle_path: str | None = None, history_path: str | None = None,
-                              run_ts: dt.datetime | None = None) -> DataFrame:
+                              run_ts: dt.datetime | None = None, flights: DataFrame | None = None) -> DataFrame:
     """Score departures of the seven days after ``as_of`` under the inbound-delay scenarios.
 
+    ``flights`` is the stored flights table, if the feed has been ingested already.
+
     Loads the bundle at ``bundle_path``, by default that of the model version in
     use for this folder, and raises if none is there. Appends
     the run to the prediction history partitioned by run day (replacing that
@@ -338,7 +357,8 @@ def score_upcoming_departures(spark: SparkSession, data_dir: str, as_of: dt.date
     pipeline, meta = mdl.load_bundle(spark, bundle)
     threshold = meta["threshold"] if meta["threshold"] is not None else 0.5
     when = run_ts or dt.datetime.now().replace(microsecond=0)
-    scored = mdl.positive_probability(pipeline.transform(_upcoming_features(spark, data_dir, as_of)))
+    flights = stored_feed_flights(spark, data_dir) if flights is None else flights
+    scored = mdl.positive_probability(pipeline.transform(_upcoming_features(spark, data_dir, as_of, flights)))
     out = scored.select(
         F.lit(as_of).cast("date").alias("run_date"),
         "hub", "flight_num", "scheduled_departure", "arrival_flight_num", "scheduled_arrival", "actual_arrival",
