@@ -155,3 +155,30 @@ def test_backtest_scores_each_later_week(spark, small_dir):
     rows = sorted(model_jobs.backtest_delay_model(spark, small_dir, min_weeks=11, max_rounds=8, patience=2).collect())
     assert len(rows) == 2 and rows[0]["train_rows"] < rows[1]["train_rows"]
     assert all(r["auc"] > 0.6 and 0 < r["late_share"] < 1 for r in rows)
+
+
+def test_trees_are_the_same_in_blocks_and_in_one_task(spark, monkeypatch):
+    """Made-up rows with a category; both ways stop on the rows set aside and give the same scores."""
+    rows = spark.range(0, 4000, numPartitions=3).select(
+        F.col("id").alias("flight_num"), (F.rand(1) * 100).alias("a"), F.floor(F.rand(2) * 9).cast("double").alias("b"),
+        F.floor(F.rand(3) * 4).cast("int").alias("c"), (F.col("id") % 5 == 0).alias("stopping"), F.rand(5).alias("noise"))
+    late = F.col("a") + 9 * F.col("b") * (F.col("c") % 2) + 30 * F.col("noise") > 70
+    rows = operators.with_label_and_weight(rows.withColumn("delayed", late.cast("int")), 0.4).cache()
+    params = {"max_depth": 5, "step_size": 0.3, "min_rows_per_node": 3, "feature_fraction": 1.0}
+    fits = []
+    for size in (4000, 1000):
+        monkeypatch.setattr(boosting, "BLOCK_ROWS", size)
+        model, fitted, best = boosting.fit_boosted_trees(rows, ["a", "b"], {"c": 4}, params, 8, 3, 1)
+        fits.append((fitted, best, [r["prob"] for r in model.transform(rows).orderBy("flight_num").collect()]))
+    assert fits[0][:2] == fits[1][:2] and fits[0][1] > 2
+    assert fits[0][2] == pytest.approx(fits[1][2], abs=1e-9)
+
+
+def test_fit_takes_few_jobs(spark, small_dir):
+    """A fit of rows that one task can hold must not run jobs for each tree."""
+    split = model_jobs.prepared_training(spark, small_dir)
+    spark.sparkContext.setJobGroup("fit", "fit")
+    model_jobs._fit_model(split, operators.START_PARAMS, 0.3, 40, 50, 42)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("fit")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 40
