@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
@@ -182,3 +184,28 @@ def test_fit_takes_few_jobs(spark, small_dir):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("fit")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(jobs) < 40
+
+
+def test_smaller_siblings_are_enough(monkeypatch):
+    """Made-up rows: below the root at most half of them are summed up, and the trees are as if all were."""
+    dice = np.random.default_rng(3)
+    codes, numbers = dice.integers(0, 5, 3000), dice.random((2, 3000)).round(2)
+    late = (numbers[0] + numbers[1] * (codes % 2) + dice.random(3000) > 1.2).astype(float)
+    table = pa.table({"a": numbers[0], "b": numbers[1], "c": codes, "label": late, "weight": 1 - 0.7 * late,
+                      "fold": np.zeros(3000, int), "stopping": np.zeros(3000, bool)})
+    rows = boosting.binned_rows(table, ["a", "b"], ["c"])
+    params = {"max_depth": 5, "step_size": 0.2, "min_rows_per_node": 4, "feature_fraction": 0.6}
+    summed, cell_sums = [], boosting.cell_sums
+
+    def counting(rows, inside, *rest):
+        summed.append(None if inside is None else len(inside))
+        return cell_sums(rows, inside, *rest)
+
+    monkeypatch.setattr(boosting, "cell_sums", counting)
+    fits = []
+    for least in (1, 10 ** 9):  # with the second, every node is summed up on its own
+        monkeypatch.setattr(boosting, "DENSE_ROWS", least)
+        fits.append(boosting.fit_block(rows, rows.without(rows.fold == 0), [], params, 4, 4, [1])[0])
+    assert summed.count(None) == 4 and max(n for n in summed if n is not None) <= 1500
+    for one, other in zip(*fits, strict=True):
+        assert one.cell.tolist() == other.cell.tolist() and one.value.tolist() == other.value.tolist()
