@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from tarmac.operators.features import route_options
+from tarmac.operators.history import ROUTE_OPTIONS, clean_history_with_route_options, clean_movement_history
 from tarmac.operators.linking import previous_flight
 from tarmac.operators.profile import approx_flight_cardinality
 from tarmac.sources.schemas import TABLES
@@ -43,3 +44,11 @@ def test_cardinality_sketches_grow_with_what_they_have_seen(movements):
     rows = approx_flight_cardinality(movements)
     assert "approx_count_distinct" not in plan_after_running(rows)
     assert all(1 <= row["flights"] <= 50 and row["airlines"] == 1 for row in rows.collect())
+
+
+def test_history_with_route_options_moves_the_movements_once(movements):
+    """Cleaning and counting the choices on a route share one shuffle, and the counts are those of ``route_options``."""
+    history = clean_history_with_route_options(movements)
+    assert plan_after_running(history).count("Exchange") == 1
+    counted = history.where("NOT arrival").select("hub", "flight_date", "destination", *ROUTE_OPTIONS).distinct()
+    assert sorted(counted.collect()) == sorted(route_options(clean_movement_history(movements)).collect())
