@@ -191,6 +191,14 @@ def test_curves_of_clustered_scores(spark):
                          sum(1 - y for s, y in zip(scores, late) if s >= t)) for t in set(scores)}
 
 
+@pytest.mark.parametrize("count", [1, 2, 6, 7, 255])
+def test_edges_passed_by_a_score(spark, count):
+    edges = [i * 7 // count for i in range(count)]  # with ties
+    rows = spark.range(-1, 9).select((F.col("id") / 1).alias("score"), F.array(*map(F.lit, edges)).alias("_edges"))
+    found = ev.with_edges_passed(rows, "score", count, "passed").collect()
+    assert [r["passed"] for r in found] == [sum(edge <= r["score"] for edge in edges) for r in found]
+
+
 def test_rolling_days_fill_gaps(spark):
     # Made-up movements: two days apart, departures only.
     history = spark.sql("""

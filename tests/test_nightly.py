@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import importance
 from tarmac.operators.importance import numbered, permutation_importance, with_shuffled_values
 from tarmac.operators.scenarios import weigh_inbound_scenarios
 from tarmac.plans import cycle, evaluation, ingest, model
@@ -68,6 +69,14 @@ def test_every_value_is_used_once_in_each_shuffle(planted):
         assert moved > 1900 if feature == "strong" else moved == 0
 
 
+def test_shuffled_rows_are_spread_over_tasks(planted, monkeypatch):
+    monkeypatch.setattr(importance, "ROWS_PER_TASK", 1000)
+    placed = numbered(planted, F.xxhash64("strong"), ["strong"], "position", []).cache()
+    shuffled = with_shuffled_values(placed, ["strong", "weak"], 2, 5)
+    sizes = [r["count"] for r in shuffled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) <= 1100
+
+
 def test_importance_follows_what_the_scores_rely_on(planted):
     find = lambda rows: permutation_importance(rows, ["noise", "same", "strong", "weak"], "late",
                                                lambda r: r.withColumn("prob", F.col("strong") + F.col("weak") / 4), lambda r, name: r.cache())
