@@ -186,14 +186,43 @@ def test_fit_takes_few_jobs(spark, small_dir):
     assert 0 < len(jobs) < 40
 
 
-def test_smaller_siblings_are_enough(monkeypatch):
-    """Made-up rows: below the root at most half of them are summed up, and the trees are as if all were."""
+def made_up_rows() -> boosting.BinnedRows:
+    """Rows of two numbers and a category that decide together whether a row is late."""
     dice = np.random.default_rng(3)
     codes, numbers = dice.integers(0, 5, 3000), dice.random((2, 3000)).round(2)
     late = (numbers[0] + numbers[1] * (codes % 2) + dice.random(3000) > 1.2).astype(float)
     table = pa.table({"a": numbers[0], "b": numbers[1], "c": codes, "label": late, "weight": 1 - 0.7 * late,
                       "fold": np.zeros(3000, int), "stopping": np.zeros(3000, bool)})
-    rows = boosting.binned_rows(table, ["a", "b"], ["c"])
+    return boosting.binned_rows(table, ["a", "b"], ["c"])
+
+
+def test_columns_with_few_cells_are_counted_together():
+    rows = made_up_rows()
+    own, target = np.arange(3000) % 2, rows.still_open(rows.score, 2)
+    assert len(rows.joint) < len(rows.cells)
+    sums = boosting.cell_sums(rows, np.arange(3000), own, 2, target)
+    for node in (0, 1):
+        inside = own == node
+        for part, values in zip(sums, (rows.tally, target)):
+            alone = [np.bincount(column[inside], values[inside], size) for column, size in zip(rows.cells, rows.binning.filled)]
+            assert part[node].tolist() == np.concatenate(alone).tolist()
+
+
+def test_listed_rows_give_the_same_trees(monkeypatch):
+    rows = made_up_rows()
+    params = {"max_depth": 6, "step_size": 0.2, "min_rows_per_node": 4, "feature_fraction": 0.6}
+    fits = []
+    for least in (1, 10 ** 9):  # with the second, no node lists its rows
+        monkeypatch.setattr(boosting, "LISTED_ROWS", least)
+        fits.append(boosting.fit_tree(rows, rows.still_open(rows.score, 1), params, np.random.default_rng(1)))
+    (one, leaves), (other, same) = fits
+    assert one.cell.tolist() == other.cell.tolist() and one.value.tolist() == other.value.tolist()
+    assert leaves.tolist() == same.tolist() == one.leaves(rows.binning, rows.cells).tolist()
+
+
+def test_smaller_siblings_are_enough(monkeypatch):
+    """Made-up rows: below the root at most half of them are summed up, and the trees are as if all were."""
+    rows = made_up_rows()
     params = {"max_depth": 5, "step_size": 0.2, "min_rows_per_node": 4, "feature_fraction": 0.6}
     summed, cell_sums = [], boosting.cell_sums
 
