@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import evaluation as ev
 from tarmac.operators import model as mdl
 from tarmac.operators import profile as prof
 from tarmac.operators import smoothing as sm
@@ -143,3 +144,14 @@ def test_stream_batch_replay_changes_nothing(spark, small_dir):
     board = _rows(stream_feed.read_delay_board(spark, base), stream_feed.BOARD_KEY + ["movements"])
     want = _rows(stream_feed.delay_board(ingest_feed_responses(pages)), stream_feed.BOARD_KEY + ["movements"])
     assert board == want
+
+
+def test_best_threshold_of_each_group_equals_its_own(spark):
+    """Made-up scores with ties: the thresholds found together are those found group by group."""
+    rows = spark.range(0, 600, numPartitions=3).select(
+        (F.col("id") % 3).alias("week"), F.round(F.rand(1), 2).alias("score"), (F.rand(2) < F.rand(1)).cast("int").alias("late"))
+    rows = rows.where("week < 2 OR late = 0").cache()
+    found = {row["week"]: (row["threshold"], row["f"]) for row in ev.best_thresholds(rows, "week").collect()}
+    for week in (0, 1, 2):
+        alone = ev.best_threshold(ev.pr_curve(rows.where(F.col("week") == week))).first()
+        assert found[week] == pytest.approx((alone["threshold"], alone["f"]), abs=1e-12)
